@@ -111,3 +111,13 @@ SELECT {cols}, part FROM t WHERE part IS NOT NULL
 SPLIT_ONLINE_SQL = split_sql(ONLINE_PARTS, CohortRange.of("2016-11", "2017-06"), ("score",))
 SPLIT_OFFLINE_SQL = split_sql(OFFLINE_PARTS, CohortRange.of("2016-11", "2017-05"))
 TRAIN_PLUS_VALID_SQL = training_set_sql(CohortRange.of("2016-11", "2017-05"))
+
+
+def _month_only_table_sql(cohorts: CohortRange = DEFAULT_COHORTS) -> str:
+    from .features import window_actions_month_only_sql, window_orders_month_only_sql
+    from .labels import label_first_buy_month_only_sql
+    feats = cohort_features_sql(cohorts, window_orders_month_only_sql(cohorts), window_actions_month_only_sql(cohorts))
+    return training_set_sql(cohorts, feats, label_first_buy_month_only_sql(cohorts))
+
+
+TRAINING_SET_MONTH_ONLY_SQL = _month_only_table_sql()

@@ -209,6 +209,16 @@ FROM lines l JOIN bridge b ON l.moy = b.moy
 """
 
 
+def window_actions_month_only_sql(cohorts: CohortRange = DEFAULT_COHORTS) -> str:
+    return f"""
+WITH rows_ AS (SELECT a.user_id, a.sku_id, a.a_date, a.a_num, a.a_type, month(a.a_date) AS moy
+               FROM user_action a JOIN sku_info s ON a.sku_id = s.sku_id WHERE s.cate IN (101, 30)),
+cohorts AS ({_cohort_values(cohorts)}),
+bridge AS (SELECT cohort, ((cohort + k - 1) % 12) + 1 AS moy FROM cohorts, (VALUES (0), (1), (2)) t(k))
+SELECT b.cohort, r.user_id, r.sku_id, r.a_date, r.a_num, r.a_type FROM rows_ r JOIN bridge b ON r.moy = b.moy
+"""
+
+
 def order_features_sql(cohorts: CohortRange = DEFAULT_COHORTS, window_sql: str | None = None) -> str:
     win = window_sql or window_orders_sql(cohorts)
     label = _first_day_sql("cohort + 3")

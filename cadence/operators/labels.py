@@ -60,6 +60,16 @@ FROM lines WHERE m BETWEEN {cohorts.begin + 3} AND {cohorts.end + 3} GROUP BY m,
 """
 
 
+def label_first_buy_month_only_sql(cohorts: CohortRange = DEFAULT_COHORTS) -> str:
+    return f"""
+WITH lines AS (SELECT o.user_id, o.o_date, month(o.o_date) AS moy
+               FROM user_order o JOIN sku_info s ON o.sku_id = s.sku_id WHERE s.cate IN (101, 30)),
+cohorts AS (SELECT range::INT AS cohort FROM range({cohorts.begin}, {cohorts.end + 1}))
+SELECT c.cohort, l.user_id, 1 AS buy, day(min(l.o_date))::INT AS day
+FROM lines l JOIN cohorts c ON l.moy = ((c.cohort + 3 - 1) % 12) + 1 GROUP BY c.cohort, l.user_id
+"""
+
+
 def truth_first_buy_sql(month: str = "2017-08") -> str:
     i = month_to_index(month)
     lo, hi = index_to_date(i), index_to_date(i + 1)
