@@ -312,3 +312,17 @@ def offline_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
 def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     from . import runs
     return runs.rolling_backtest(_shop(spark, base_dir), model_dir=fresh_work_path(spark, "backtest_models"))
+
+
+# ---------------------------------------------------------------- landing raw facts
+
+def ingest_user_action(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ..sources import ingest
+    return ingest.ingest_user_action(spark, base_dir, fresh_work_path(spark, "user_action"),
+                                     fresh_work_path(spark, "user_action_rejected"))
+
+
+def ingest_user_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ..sources import ingest
+    return ingest.ingest_user_order(spark, base_dir, fresh_work_path(spark, "user_order"),
+                                    fresh_work_path(spark, "user_order_rejected"))
