@@ -16,7 +16,11 @@ the best round reproduce "stop after ``patience`` rounds without improvement".
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -29,6 +33,8 @@ from pyspark.sql import functions as F
 
 from ..operators.features import FEATURES
 
+T = TypeVar("T")
+
 GBT_SETTINGS = dict(maxDepth=5, stepSize=0.1, subsamplingRate=0.7, featureSubsetStrategy="0.5", seed=666)
 ROUNDS = 200
 BUYER_WEIGHT = 20.0
@@ -67,10 +73,31 @@ def level_count(pipeline: PipelineModel) -> int:
     return len(pipeline.stages[0].labels)
 
 
+ROWS_PER_PARTITION = 200_000
+
+
 def frozen(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Rows placed and ordered by key, checkpointed: a stable input for iterative fitting."""
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n, "cohort", "user_id").sortWithinPartitions("cohort", "user_id").checkpoint(eager=True)
+    """Rows placed and ordered by key, checkpointed: a stable input for iterative fitting.
+
+    Boosting runs several jobs per round; on few rows the task count, not the data,
+    sets the time, so the partition count follows the row count (one per
+    ``ROWS_PER_PARTITION`` rows, at most the shuffle partitions).
+    """
+    n_max = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.repartition(n_max, "cohort", "user_id").sortWithinPartitions("cohort", "user_id") \
+        .checkpoint(eager=True)
+    target = max(1, min(n_max, math.ceil(placed.count() / ROWS_PER_PARTITION)))
+    return placed.coalesce(target) if target < n_max else placed
+
+
+def in_parallel(*tasks: Callable[[], T]) -> list[T]:
+    """Run independent fits concurrently from driver threads (each is its own Spark jobs),
+    as MLlib's CrossValidator does with ``parallelism``."""
+    if len(tasks) == 1:
+        return [tasks[0]()]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
 
 
 def with_buy_weight(rows: DataFrame) -> DataFrame:
@@ -129,11 +156,16 @@ def predict_day(model: GBTRegressionModel, assembled: DataFrame, out: str = "pre
 
 
 def stop_early(losses: list[float], patience: int) -> tuple[int, int | None]:
-    """(best round, last round evaluated) for the losses seen so far; last is None when
-    the patience window is not yet complete."""
-    best = min(range(len(losses)), key=lambda i: (losses[i], i)) + 1
-    last = best + patience
-    return best, (last if last <= len(losses) else None)
+    """(best round, stopping round) as rounds are evaluated one by one: stop at the first
+    round that is ``patience`` rounds past the best so far (earliest best on ties). The
+    stopping round is None when the losses end before that happens."""
+    best = 0
+    for r, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = r
+        if r - best >= patience:
+            return best + 1, r + 1
+    return best + 1, None
 
 
 def early_stopping(prep: Prepared, valid: DataFrame, kind: str, patience: int = PATIENCE,

@@ -76,7 +76,8 @@ def online_models(shop: ShopTables, rounds: int = ml.ROUNDS):
     table = _table(shop, "2016-11", "2017-06")
     fit_rows = _part(table, "2016-11", "2017-05")
     prep = ml.prepare(fit_rows)
-    return prep, ml.fit_buy(prep, rounds), ml.fit_day(prep, rounds), _part(table, "2017-06", "2017-06")
+    buy, day = ml.in_parallel(lambda: ml.fit_buy(prep, rounds), lambda: ml.fit_day(prep, rounds))
+    return prep, buy, day, _part(table, "2017-06", "2017-06")
 
 
 def score_cohort(shop: ShopTables, rounds: int = ml.ROUNDS) -> DataFrame:
@@ -128,13 +129,16 @@ def oof_scores(shop: ShopTables, side_path: str | None = None, k: int = fo.K_FOL
     score_rows = _part(table, "2017-06", "2017-06")
     folds = fo.stratified_folds(fit_rows, k).select("cohort", "user_id", "fold")
     with_fold = fit_rows.join(folds, ["cohort", "user_id"]).checkpoint(eager=True)
-    oof_parts, side_parts = [], []
-    for f in range(k):
+    def one_fold(f: int):
         prep = ml.prepare(with_fold.where(F.col("fold") != f), levels_from=fit_rows)
         model = ml.fit_buy(prep, rounds)
         held = ml.predict_buy(model, prep.apply(with_fold.where(F.col("fold") == f)), "oof")
-        oof_parts.append(held.select("cohort", "user_id", "fold", "buy", "oof"))
-        side_parts.append(ml.predict_buy(model, prep.apply(score_rows), "p").select("cohort", "user_id", "p"))
+        side = ml.predict_buy(model, prep.apply(score_rows), "p").select("cohort", "user_id", "p")
+        return held.select("cohort", "user_id", "fold", "buy", "oof"), side
+
+    results = ml.in_parallel(*[(lambda f=f: one_fold(f)) for f in range(k)])
+    oof_parts = [r[0] for r in results]
+    side_parts = [r[1] for r in results]
     oof = _union(oof_parts).checkpoint(eager=True)
     side = _union(side_parts).groupBy("cohort", "user_id").agg(F.avg("p").alias("oof"))
     side = side.checkpoint(eager=True)
@@ -159,14 +163,15 @@ def bagged_scores(shop: ShopTables, bags: int = fo.BAGS, rounds_cap: int = ml.MA
     score_rows = _part(table, "2017-06", "2017-06").join(side, ["cohort", "user_id"])
     split = fo.bag_split(fit_rows, bags)
     stacked_cols = ml.VECTOR_COLUMNS + ["oof"]
-    scored_parts = []
-    for b in range(bags):
-        in_bag = split.where((F.col("bag") == b))
-        rows = fit_rows.join(in_bag.select("cohort", "user_id", "is_test"), ["cohort", "user_id"])
+
+    def one_bag(b: int) -> DataFrame:
+        rows = fit_rows.join(split.where(F.col("bag") == b).select("cohort", "user_id", "is_test"), ["cohort", "user_id"])
         prep = _prepare_stacked(rows.where(F.col("is_test") == 0), fit_rows, stacked_cols)
         _, best = _stacked_early_stop(prep, rows.where(F.col("is_test") == 1), patience, rounds_cap)
         model = ml.buy_classifier(best, prep.max_bins).fit(prep.rows)
-        scored_parts.append(ml.predict_buy(model, prep.apply(score_rows), "p").select("cohort", "user_id", "p"))
+        return ml.predict_buy(model, prep.apply(score_rows), "p").select("cohort", "user_id", "p")
+
+    scored_parts = ml.in_parallel(*[(lambda b=b: one_bag(b)) for b in range(bags)])
     return _union(scored_parts).groupBy("cohort", "user_id").agg(F.avg("p").alias("preds"))
 
 
@@ -195,10 +200,11 @@ def _stacked_early_stop(prep: ml.Prepared, held: DataFrame, patience: int, cap_m
 
 def online_stacked_model(shop: ShopTables, out_dir: str, n: int = rk.SUBMISSION_SIZE) -> DataFrame:
     """Stacked purchase scores plus a day model stopped on the valid cohort; ranked and written."""
-    preds = bagged_scores(shop)
     table = _table(shop, "2016-11", "2017-06")
     prep = ml.prepare(_part(table, "2016-11", "2017-04"), levels_from=_part(table, "2016-11", "2017-05"))
-    _, best_day = ml.early_stopping(prep, _part(table, "2017-05", "2017-05"), "day")
+    preds, (_, best_day) = ml.in_parallel(
+        lambda: bagged_scores(shop).checkpoint(eager=True),
+        lambda: ml.early_stopping(prep, _part(table, "2017-05", "2017-05"), "day"))
     day_model = ml.fit_day(prep, best_day)
     ml.save(day_model, f"{out_dir}/day_model")
     days = ml.predict_day(day_model, prep.apply(_part(table, "2017-06", "2017-06"))).select("cohort", "user_id", "pred_day")
@@ -218,9 +224,9 @@ def evaluate_test_cohort(shop: ShopTables, table: DataFrame, test: int, model_di
     valid = table.where(F.col("cohort") == test - 1)
     test_rows = table.where(F.col("cohort") == test)
     prep = ml.prepare(train)
-    _, best_buy = ml.early_stopping(prep, valid, "buy")
-    _, best_day = ml.early_stopping(prep, valid, "day")
-    buy, day = ml.fit_buy(prep, best_buy), ml.fit_day(prep, best_day)
+    (_, best_buy), (_, best_day) = ml.in_parallel(lambda: ml.early_stopping(prep, valid, "buy"),
+                                                  lambda: ml.early_stopping(prep, valid, "day"))
+    buy, day = ml.in_parallel(lambda: ml.fit_buy(prep, best_buy), lambda: ml.fit_day(prep, best_day))
     if model_dir:
         ml.save(buy, f"{model_dir}/buy_model")
         ml.save(day, f"{model_dir}/day_model")
@@ -256,11 +262,10 @@ def rolling_backtest(shop: ShopTables, tests=("2017-03", "2017-04", "2017-05"),
     spark = shop.orders.sparkSession
     idx = sorted(month_to_index(t) for t in tests)
     table = _table(shop, idx[0] - 6, idx[-1])
-    rows = []
-    for t in idx:
-        r = evaluate_test_cohort(shop, table, t, f"{model_dir}/{t}" if model_dir else None)
-        rows.append((t, r["s1"], r["s2"], r["s"], r["auc"], r["mse"], r["best_round_buy"], r["best_round_day"],
-                     int(r.get("n_truth") or 0)))
+    results = ml.in_parallel(*[(lambda t=t: evaluate_test_cohort(shop, table, t, f"{model_dir}/{t}" if model_dir else None))
+                               for t in idx])
+    rows = [(t, r["s1"], r["s2"], r["s"], r["auc"], r["mse"], r["best_round_buy"], r["best_round_day"],
+             int(r.get("n_truth") or 0)) for t, r in zip(idx, results)]
     return spark.createDataFrame(rows, "cohort int, s1 double, s2 double, s double, auc double, mse double, "
                                        "best_round_buy int, best_round_day int, n_truth bigint")
 
