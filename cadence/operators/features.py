@@ -304,3 +304,33 @@ ACTION_FEATURES_SQL = action_features_sql()
 WINDOW_USERS_SQL = window_users_sql()
 PROFILE_FEATURES_SQL = profile_features_sql()
 COHORT_FEATURES_SQL = cohort_features_sql()
+
+
+def habitual_order_day(lines: DataFrame) -> DataFrame:
+    """Per (cohort, user): the day of month on which the user's window orders fall most
+    often (distinct order dates count once; ties go to the earlier day), how many of the
+    user's order dates fall on it, and their share. A baseline for the purchase day."""
+    dates = lines.select("cohort", "user_id", "o_date").distinct()
+    per_day = dates.groupBy("cohort", "user_id", F.dayofmonth("o_date").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    # At most 31 rows per (cohort, user): the struct max is over a bounded set.
+    best = F.max(F.struct(F.col("n"), (-F.col("d")).alias("neg_d"))).alias("b")
+    agg = per_day.groupBy("cohort", "user_id").agg(best, F.sum("n").alias("dates"))
+    return agg.select("cohort", "user_id", (-F.col("b.neg_d")).cast("int").alias("habitual_day"),
+                      F.col("b.n").alias("habitual_dates"), F.col("dates").alias("order_dates"),
+                      (F.col("b.n") / F.col("dates")).alias("habitual_share"))
+
+
+def habitual_order_day_sql(cohorts: CohortRange = DEFAULT_COHORTS) -> str:
+    return f"""
+WITH win AS ({window_orders_sql(cohorts)}),
+dates AS (SELECT DISTINCT cohort, user_id, o_date FROM win),
+per_day AS (SELECT cohort, user_id, day(o_date) AS d, count(*) AS n FROM dates GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cohort, user_id ORDER BY n DESC, d) AS k,
+                  sum(n) OVER (PARTITION BY cohort, user_id) AS dates FROM per_day)
+SELECT cohort, user_id, d::INT AS habitual_day, n AS habitual_dates, dates::BIGINT AS order_dates,
+       n / dates AS habitual_share
+FROM ranked WHERE k = 1
+"""
+
+
+HABITUAL_ORDER_DAY_SQL = habitual_order_day_sql()

@@ -326,3 +326,7 @@ def ingest_user_order(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..sources import ingest
     return ingest.ingest_user_order(spark, base_dir, fresh_work_path(spark, "user_order"),
                                     fresh_work_path(spark, "user_order_rejected"))
+
+
+def habitual_order_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fe.habitual_order_day(fe.window_orders(_shop(spark, base_dir)))
