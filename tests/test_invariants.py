@@ -122,3 +122,14 @@ def test_features_ignore_facts_outside_window(shop):
     after = ds.cohort_features(noisy, cohort)
     assert base.count() == after.count()
     assert base.exceptAll(after).count() == 0
+
+
+def test_ranks_do_not_depend_on_partitioning(spark, sf_dir):
+    from cadence.operators import ranking as rk
+    from cadence.sources import loaders as ld
+    scores = ld.load_model_scores(spark, sf_dir)
+    a = rk.ranked_lists(scores).select("run_id", "rank", "user_id")
+    b = rk.ranked_lists(scores.repartition(5).orderBy(F.rand(3))).select("run_id", "rank", "user_id")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    per_run = a.groupBy("run_id").agg(F.min("rank"), F.max("rank"), F.count(F.lit(1)).alias("n")).collect()
+    assert all(r[1] == 1 and r[2] == r.n for r in per_run)
