@@ -159,10 +159,18 @@ def _fact_union(orders: DataFrame, actions: DataFrame) -> DataFrame:
     return o.unionByName(a)
 
 
-def _landed_shop(spark: SparkSession, facts_path: str, sku: DataFrame, users: DataFrame) -> ShopTables:
+def _user_bucket():
+    return F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
+
+
+def _landed_shop(spark: SparkSession, facts_path: str, sku: DataFrame, users: DataFrame,
+                 who: DataFrame | None = None) -> ShopTables:
     schema = ("kind string, user_id bigint, sku_id bigint, o_id bigint, d date, o_area int, o_sku_num bigint, "
-              "a_num bigint, a_type int, ingest_ts timestamp, batch bigint")
+              "a_num bigint, a_type int, ingest_ts timestamp, bucket int, batch bigint")
     facts = spark.read.schema(schema).parquet(facts_path)
+    if who is not None:
+        # Semi-join on the partition column too: untouched user buckets are pruned at planning/run time.
+        facts = facts.join(who, ["bucket", "user_id"], "left_semi")
     orders = facts.where(F.col("kind") == "order").select(
         "user_id", "sku_id", "o_id", F.col("d").alias("o_date"), "o_area", "o_sku_num", "ingest_ts")
     actions = facts.where(F.col("kind") == "action").select(
@@ -179,8 +187,9 @@ def maintain_model_table(spark: SparkSession, order_landing: str, action_landing
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # 1. land the batch's rows under its own id: a replay rewrites the same folder.
-        (batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(facts_path))
+        (batch.withColumn("bucket", _user_bucket()).withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch").parquet(facts_path))
         # 2. (cohort, user) keys whose window or label month the batch touches.
         m = F.year("d") * 12 + F.month("d")
         span = F.sequence(F.greatest(m - 3, F.lit(cohorts.begin)), F.least(m, F.lit(cohorts.end)))
@@ -189,10 +198,8 @@ def maintain_model_table(spark: SparkSession, order_landing: str, action_landing
         if keys.isEmpty():
             return
         # 3. recompute those users from everything landed, keep the touched keys.
-        shop = _landed_shop(spark, facts_path, sku, users)
-        who = keys.select("user_id").distinct()
-        narrowed = shop.with_facts(orders=shop.orders.join(who, "user_id", "left_semi"),
-                                   actions=shop.actions.join(who, "user_id", "left_semi"))
+        who = keys.select("user_id").distinct().withColumn("bucket", _user_bucket())
+        narrowed = _landed_shop(spark, facts_path, sku, users, who)
         fresh = training_set(narrowed, cohorts).join(keys, ["cohort", "user_id"], "left_semi")
         gone = keys.join(fresh.select("cohort", "user_id"), ["cohort", "user_id"], "left_anti")
         replace_rows(fresh, table_path, ["cohort", "user_id"], ["cohort"], TABLE_COLUMNS, deleted_keys=gone)
