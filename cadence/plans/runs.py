@@ -49,7 +49,8 @@ def train_day_regressor(shop: ShopTables, model_path: str | None = None, rounds:
     table = _table(shop, "2016-11", "2017-04")
     train = _part(table, "2016-11", "2017-03")
     prep = ml.prepare(train, levels_from=train, buyers_only=buyers_only)
-    model = ml.fit_day(prep, rounds)
+    settings = ml.tune_day(train, buyers_only=buyers_only, cap=rounds)
+    model = ml.fit_day(prep, settings.rounds, settings.min_leaf)
     if model_path:
         ml.save(model, model_path)
     valid = prep.apply(_part(table, "2017-04", "2017-04"))
@@ -62,10 +63,13 @@ def best_iteration(shop: ShopTables, kind: str, model_path: str | None = None,
     """Validation loss per round (offline split), the best round flagged; the model refit at it."""
     spark = shop.orders.sparkSession
     table = _table(shop, "2016-11", "2017-04")
-    prep = ml.prepare(_part(table, "2016-11", "2017-03"))
-    losses, best = ml.early_stopping(prep, _part(table, "2017-04", "2017-04"), kind, patience, max_rounds)
+    train = _part(table, "2016-11", "2017-03")
+    prep = ml.prepare(train)
+    leaf = ml.tune_day(train).min_leaf if kind == "day" else 1
+    losses, best = ml.early_stopping(prep, _part(table, "2017-04", "2017-04"), kind, patience, max_rounds,
+                                     min_leaf=leaf)
     if model_path:
-        ml.save(ml.fit_buy(prep, best) if kind == "buy" else ml.fit_day(prep, best), model_path)
+        ml.save(ml.fit_buy(prep, best) if kind == "buy" else ml.fit_day(prep, best, leaf), model_path)
     name = "loss" if kind == "buy" else "mse"
     rows = [(i + 1, float(v), 1 if i + 1 == best else 0) for i, v in enumerate(losses)]
     return spark.createDataFrame(rows, f"round int, {name} double, best int")
@@ -76,7 +80,12 @@ def online_models(shop: ShopTables, rounds: int = ml.ROUNDS):
     table = _table(shop, "2016-11", "2017-06")
     fit_rows = _part(table, "2016-11", "2017-05")
     prep = ml.prepare(fit_rows)
-    buy, day = ml.in_parallel(lambda: ml.fit_buy(prep, rounds), lambda: ml.fit_day(prep, rounds))
+
+    def day_model():
+        settings = ml.tune_day(fit_rows, cap=rounds)
+        return ml.fit_day(prep, settings.rounds, settings.min_leaf)
+
+    buy, day = ml.in_parallel(lambda: ml.fit_buy(prep, rounds), day_model)
     return prep, buy, day, _part(table, "2017-06", "2017-06")
 
 
@@ -202,10 +211,12 @@ def online_stacked_model(shop: ShopTables, out_dir: str, n: int = rk.SUBMISSION_
     """Stacked purchase scores plus a day model stopped on the valid cohort; ranked and written."""
     table = _table(shop, "2016-11", "2017-06")
     prep = ml.prepare(_part(table, "2016-11", "2017-04"), levels_from=_part(table, "2016-11", "2017-05"))
-    preds, (_, best_day) = ml.in_parallel(
-        lambda: bagged_scores(shop).checkpoint(eager=True),
-        lambda: ml.early_stopping(prep, _part(table, "2017-05", "2017-05"), "day"))
-    day_model = ml.fit_day(prep, best_day)
+    def day_rounds():
+        leaf = ml.tune_day(_part(table, "2016-11", "2017-04")).min_leaf
+        return leaf, ml.early_stopping(prep, _part(table, "2017-05", "2017-05"), "day", min_leaf=leaf)[1]
+
+    preds, (leaf, best_day) = ml.in_parallel(lambda: bagged_scores(shop).checkpoint(eager=True), day_rounds)
+    day_model = ml.fit_day(prep, best_day, leaf)
     ml.save(day_model, f"{out_dir}/day_model")
     days = ml.predict_day(day_model, prep.apply(_part(table, "2017-06", "2017-06"))).select("cohort", "user_id", "pred_day")
     scored = preds.join(days, ["cohort", "user_id"])
@@ -224,9 +235,13 @@ def evaluate_test_cohort(shop: ShopTables, table: DataFrame, test: int, model_di
     valid = table.where(F.col("cohort") == test - 1)
     test_rows = table.where(F.col("cohort") == test)
     prep = ml.prepare(train)
-    (_, best_buy), (_, best_day) = ml.in_parallel(lambda: ml.early_stopping(prep, valid, "buy"),
-                                                  lambda: ml.early_stopping(prep, valid, "day"))
-    buy, day = ml.in_parallel(lambda: ml.fit_buy(prep, best_buy), lambda: ml.fit_day(prep, best_day))
+
+    def day_rounds():
+        leaf = ml.tune_day(train).min_leaf
+        return leaf, ml.early_stopping(prep, valid, "day", min_leaf=leaf)[1]
+
+    (_, best_buy), (leaf, best_day) = ml.in_parallel(lambda: ml.early_stopping(prep, valid, "buy"), day_rounds)
+    buy, day = ml.in_parallel(lambda: ml.fit_buy(prep, best_buy), lambda: ml.fit_day(prep, best_day, leaf))
     if model_dir:
         ml.save(buy, f"{model_dir}/buy_model")
         ml.save(day, f"{model_dir}/day_model")
