@@ -86,3 +86,25 @@ def assign_label_cohort(facts: DataFrame, date_col: str, cohorts: CohortRange, c
     if calendar == "month_only":
         return month_only_bridge_join(facts, date_col, cohorts, offsets=[WINDOW_MONTHS], last=None).drop("is_last")
     raise ValueError(f"unknown calendar {calendar!r}")
+
+
+def assign_window_and_label_cohorts(facts: DataFrame, date_col: str, cohorts: CohortRange,
+                                    calendar: str = "year_month") -> DataFrame:
+    """Each fact row once per cohort whose window (offset 0..2) or label month (offset 3)
+    holds it, with ``cohort``, ``offset`` and ``is_last``: one pass serves features and labels."""
+    if calendar == "year_month":
+        m = month_index(date_col)
+        inside = facts.where(_between_months(date_col, cohorts.begin, cohorts.end + WINDOW_MONTHS))
+        span = F.sequence(F.greatest(m - WINDOW_MONTHS, F.lit(cohorts.begin)), F.least(m, F.lit(cohorts.end)))
+        out = inside.withColumn("_m", m).withColumn("cohort", F.explode(span))
+        out = out.withColumn("offset", (F.col("_m") - F.col("cohort")).cast("int")).drop("_m")
+    elif calendar == "month_only":
+        spark = facts.sparkSession
+        pairs = [(c, k) for c in cohorts.cohorts for k in range(WINDOW_MONTHS + 1)]
+        # Four consecutive months have four different months of year: one offset per row.
+        bridge = spark.createDataFrame(pairs, "cohort int, offset int").select(
+            "cohort", "offset", month_of_year(F.col("cohort") + F.col("offset")).alias("_moy"))
+        out = facts.withColumn("_moy", F.month(date_col)).join(F.broadcast(bridge), "_moy").drop("_moy")
+    else:
+        raise ValueError(f"unknown calendar {calendar!r}")
+    return out.withColumn("is_last", (F.col("offset") == WINDOW_MONTHS - 1).cast("int"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from .cohorts import DEFAULT_COHORTS, CohortRange
 from .features import FEATURES, cohort_features, cohort_features_sql
-from .labels import first_buy_labels
 from .shop import ShopTables
 
 # Columns the model table stores as whole numbers (int).
@@ -29,10 +28,13 @@ def training_set(shop: ShopTables, cohorts: CohortRange = DEFAULT_COHORTS, calen
 
     Without labels (a cohort being scored) buy and day are null.
     """
-    feats = cohort_features(shop, cohorts, calendar)
     if with_labels:
-        labelled = feats.join(first_buy_labels(shop, cohorts, calendar), ["cohort", "user_id"], "left")
+        # Labels ride along the single explode of order lines (offset 3 = label month).
+        feats = cohort_features(shop, cohorts, calendar, with_label=True)
+        labelled = feats.select("*", F.when(F.col("_label_first").isNotNull(), F.lit(1)).alias("buy"),
+                                F.dayofmonth("_label_first").alias("day")).drop("_label_first")
         return fill_and_type(labelled).select(*TABLE_COLUMNS)
+    feats = cohort_features(shop, cohorts, calendar)
     filled = fill_and_type(feats.withColumn("buy", F.lit(0)).withColumn("day", F.lit(0)))
     return filled.withColumn("buy", F.lit(None).cast("int")).withColumn("day", F.lit(None).cast("int")) \
         .select(*TABLE_COLUMNS)

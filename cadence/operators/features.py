@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_index, month_start
-from .cohorts import DEFAULT_COHORTS, WINDOW_MONTHS, CohortRange, assign_window_cohorts
+from .cohorts import (DEFAULT_COHORTS, WINDOW_MONTHS, CohortRange, assign_window_and_label_cohorts,
+                      assign_window_cohorts)
 from .shop import ShopTables, collapse_profiles, target_actions, target_orders
 
 ORDER_FEATURES = ["distance_day", "distance_month", "different_months_num", "sep_ave_day", "purchase_times",
@@ -46,29 +47,36 @@ def window_users(lines: DataFrame) -> DataFrame:
     return lines.select("cohort", "user_id").distinct()
 
 
-def order_and_lm_features(lines: DataFrame) -> DataFrame:
+def order_and_lm_features(lines: DataFrame, with_label: bool = False) -> DataFrame:
     """One aggregate for the 11 order features and the 8 last-month features.
 
-    Last-month columns are null for users without a line in month c+2.
+    Last-month columns are null for users without a line in month c+2. With
+    ``with_label`` the lines also carry label-month rows (``offset`` 3): they feed only
+    ``_label_first`` (earliest label-month date) and users with no window line drop out,
+    so features and labels come from a single pass over the order lines.
     """
     first_day = month_start("cohort")
     label_day = month_start(F.col("cohort") + WINDOW_MONTHS)
     last = F.col("is_last") == 1
+    win = (F.col("offset") < WINDOW_MONTHS) if with_label else F.lit(True)
+
+    def w(c):
+        return F.when(win, c if not isinstance(c, str) else F.col(c))
 
     def lm(c):
         return F.when(last, F.col(c))
 
-    agg = lines.groupBy("cohort", "user_id").agg(
-        F.max("o_date").alias("_last_date"),
-        F.collect_set(month_index("o_date")).alias("_months"),
-        F.avg(F.datediff("o_date", first_day)).alias("_sep"),
-        F.count_distinct("o_id").alias("purchase_times"),
-        F.sum("o_sku_num").alias("total_purchases"),
-        F.avg("price").alias("o_mean_price"),
-        F.median("price").alias("o_median_price"),
-        F.max("price").alias("o_max_price"),
-        F.min("price").alias("o_min_price"),
-        F.max("o_area").alias("o_area"),
+    aggs = [
+        F.max(w("o_date")).alias("_last_date"),
+        F.collect_set(w(month_index("o_date"))).alias("_months"),
+        F.avg(w(F.datediff("o_date", first_day))).alias("_sep"),
+        F.count_distinct(w("o_id")).alias("purchase_times"),
+        F.sum(w("o_sku_num")).alias("total_purchases"),
+        F.avg(w("price")).alias("o_mean_price"),
+        F.median(w("price")).alias("o_median_price"),
+        F.max(w("price")).alias("o_max_price"),
+        F.min(w("price")).alias("o_min_price"),
+        F.max(w("o_area")).alias("o_area"),
         F.max(F.when(last, F.lit(1))).alias("lm_is_buy"),
         F.count_distinct(lm("o_id")).alias("_lm_orders"),
         F.sum(lm("o_sku_num")).alias("lm_sku_total_num"),
@@ -77,7 +85,12 @@ def order_and_lm_features(lines: DataFrame) -> DataFrame:
         F.median(lm("price")).alias("lm_o_median_price"),
         F.max(lm("price")).alias("lm_o_max_price"),
         F.min(lm("price")).alias("lm_o_min_price"),
-    )
+    ]
+    if with_label:
+        aggs.append(F.min(F.when(~win, F.col("o_date"))).alias("_label_first"))
+    agg = lines.groupBy("cohort", "user_id").agg(*aggs)
+    if with_label:
+        agg = agg.where(F.col("_last_date").isNotNull())
     has_lm = F.col("lm_is_buy") == 1
     return agg.select(
         "cohort", "user_id",
@@ -92,6 +105,7 @@ def order_and_lm_features(lines: DataFrame) -> DataFrame:
         "lm_sku_total_num",
         F.when(has_lm, F.col("_lm_skus")).alias("lm_sku_id_num"),
         "lm_o_mean_price", "lm_o_median_price", "lm_o_max_price", "lm_o_min_price",
+        *([F.col("_label_first")] if with_label else []),
     )
 
 
@@ -149,18 +163,24 @@ def profile_features(population: DataFrame, users: DataFrame) -> DataFrame:
         .select("cohort", "user_id", *PROFILE_FEATURES)
 
 
-def cohort_features(shop: ShopTables, cohorts: CohortRange = DEFAULT_COHORTS, calendar: str = "year_month") -> DataFrame:
+def cohort_features(shop: ShopTables, cohorts: CohortRange = DEFAULT_COHORTS, calendar: str = "year_month",
+                    with_label: bool = False) -> DataFrame:
     """The 27 features per (cohort, user) of the window buyers, not filled.
 
     The order aggregate and the browse aggregate are both partitioned on
     (cohort, user_id), so their join needs no further exchange; the profile is joined
-    last, on the already-reduced rows.
+    last, on the already-reduced rows. With ``with_label`` the order lines are exploded
+    to label months too and ``_label_first`` (earliest label-month date) is kept.
     """
-    orders = order_and_lm_features(window_orders(shop, cohorts, calendar))
+    if with_label:
+        rows = assign_window_and_label_cohorts(target_orders(shop), "o_date", cohorts, calendar)
+        orders = order_and_lm_features(rows, with_label=True)
+    else:
+        orders = order_and_lm_features(window_orders(shop, cohorts, calendar))
     actions = action_features(window_actions(shop, cohorts, calendar))
     joined = orders.join(actions, ["cohort", "user_id"], "left")
     with_profile = joined.join(collapse_profiles(shop.users), "user_id", "left")
-    return with_profile.select("cohort", "user_id", *FEATURES)
+    return with_profile.select("cohort", "user_id", *FEATURES, *(["_label_first"] if with_label else []))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -6,14 +6,15 @@ per-month or per-cohort results. Distinct counts keyed by (month, user) are exac
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .cohorts import DEFAULT_COHORTS, CohortRange
 from .dataset import training_set
 from .features import FEATURES, window_actions, window_orders, window_users
+from .joins import join_dimension
 from .labels import first_buy_labels, first_buys_by_month
-from .shop import ShopTables, target_actions, target_orders
+from .shop import ShopTables, clean_catalogue, target_actions, target_orders
 
 
 def first_last_order_per_user(orders: DataFrame) -> DataFrame:
@@ -45,7 +46,6 @@ def orphan_sku_report(shop: ShopTables) -> DataFrame:
     def one(df, date_col, name):
         rows = df.select("user_id", "sku_id", F.trunc(date_col, "MM").alias("month"))
         # Catalogue keys only: a left join on sku_id, measured before it is broadcast.
-        from .joins import join_dimension
         tagged = join_dimension(rows, known, "sku_id", how="left")
         orphan = F.col("_known").isNull()
         return tagged.groupBy("month").agg(
@@ -91,7 +91,6 @@ def cohort_label_rate(shop: ShopTables, cohorts: CohortRange = DEFAULT_COHORTS)
 
 def first_buy_day_profile(shop: ShopTables) -> DataFrame:
     """Per month, how many first target purchases fall on each day, and their share."""
-    from pyspark.sql import Window
     firsts = first_buys_by_month(target_orders(shop).select("user_id", "o_date"))
     per_day = firsts.groupBy("month", "day").agg(F.count(F.lit(1)).alias("users"))
     # At most 31 rows per month: a bounded window.
@@ -125,8 +124,6 @@ def approx_price_medians(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def approx_price_quantiles(shop: ShopTables, accuracy: int = 10_000) -> DataFrame:
     """Per category and month of ordered lines: exact n and approximate quartiles."""
-    from .joins import join_dimension
-    from .shop import clean_catalogue
     lines = shop.orders.select("sku_id", "o_date")
     priced = join_dimension(lines, clean_catalogue(shop.sku).select("sku_id", "price", "cate"), "sku_id", "inner") \
         .where(F.col("price").isNotNull())

@@ -17,9 +17,13 @@ from ..operators import reports as rp
 from ..operators import shop as sh
 from ..operators.cohorts import DEFAULT_COHORTS
 from ..session import fresh_work_path
+from ..sources import ingest
 from ..sources import loaders as ld
 from ..sources import submissions as sub
 from ..sources import tables as src
+from . import runs
+from .model_table import write_model_table
+from .models import assemble_arrays
 
 
 def _shop(spark: SparkSession, base_dir: str) -> sh.ShopTables:
@@ -129,7 +133,6 @@ def cohort_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the model table for the default cohorts and store it partitioned by cohort."""
-    from .model_table import write_model_table
     path = fresh_work_path(spark, "training_set")
     return write_model_table(ds.training_set(_shop(spark, base_dir), DEFAULT_COHORTS), path, DEFAULT_COHORTS)
 
@@ -286,7 +289,6 @@ def approx_window_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 27-number feature vector of each submission-run row, level coded as a category."""
-    from .models import assemble_arrays
     return assemble_arrays(ds.split_online(_shop(spark, base_dir)))
 
 
@@ -295,81 +297,68 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_buy_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchase model fitted on the offline training cohorts; probabilities for the validation cohort."""
-    from . import runs
     return runs.train_buy_classifier(_shop(spark, base_dir), fresh_work_path(spark, "buy_model"))
 
 
 def train_day_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day model (non-buyers as day 0) fitted on offline training cohorts; days for validation rows."""
-    from . import runs
     return runs.train_day_regressor(_shop(spark, base_dir), fresh_work_path(spark, "day_model"))
 
 
 def train_day_regressor_buyers_only(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day model fitted on buyers only; predicted days for every validation row."""
-    from . import runs
     return runs.train_day_regressor(_shop(spark, base_dir), fresh_work_path(spark, "day_model_buyers"),
                                     buyers_only=True)
 
 
 def best_iteration_buy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation log loss per round of the purchase model and the round to stop at."""
-    from . import runs
     return runs.best_iteration(_shop(spark, base_dir), "buy", fresh_work_path(spark, "buy_model_best"))
 
 
 def best_iteration_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validation squared error per round of the day model and the round to stop at."""
-    from . import runs
     return runs.best_iteration(_shop(spark, base_dir), "day", fresh_work_path(spark, "day_model_best"))
 
 
 def score_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both submission-run models applied to cohort 2017-06: probability and raw day per user."""
-    from . import runs
     return runs.score_cohort(_shop(spark, base_dir))
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of the purchase model's splits' gain per feature, ranked."""
-    from . import runs
     return runs.feature_importance(_shop(spark, base_dir))
 
 
 def oof_stacking_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Out-of-fold purchase scores of the fitting rows; mean fold score of scored rows stored aside."""
-    from . import runs
     oof, _ = runs.oof_scores(_shop(spark, base_dir), side_path=fresh_work_path(spark, "oof_score_rows"))
     return oof
 
 
 def bagged_ensemble_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stacked purchase scores: out-of-fold score as a feature, three early-stopped bags averaged."""
-    from . import runs
     return runs.bagged_scores(_shop(spark, base_dir))
 
 
 def online_single_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The submission run: fit, score 2017-06, rank for September 2017, write list and models."""
-    from . import runs
     return runs.online_single_model(_shop(spark, base_dir), fresh_work_path(spark, "online_single"))
 
 
 def online_stacked_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stacked submission run: bagged scores, early-stopped day model, top 50 000 and full list."""
-    from . import runs
     return runs.online_stacked_model(_shop(spark, base_dir), fresh_work_path(spark, "online_stacked"))
 
 
 def offline_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on 2016-11..2017-03, stop on 2017-04, score 2017-05 and grade against August 2017."""
-    from . import runs
     return runs.offline_evaluation(_shop(spark, base_dir), fresh_work_path(spark, "offline_models"))
 
 
 def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The offline check repeated for test cohorts 2017-03..2017-05, models stored per cohort."""
-    from . import runs
     return runs.rolling_backtest(_shop(spark, base_dir), model_dir=fresh_work_path(spark, "backtest_models"))
 
 
@@ -377,14 +366,12 @@ def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_user_action(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the browse log by month: distinct rows, bad rows quarantined, rerunnable."""
-    from ..sources import ingest
     return ingest.ingest_user_action(spark, base_dir, fresh_work_path(spark, "user_action"),
                                      fresh_work_path(spark, "user_action_rejected"))
 
 
 def ingest_user_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land order lines by month: distinct lines, bad lines quarantined, rerunnable."""
-    from ..sources import ingest
     return ingest.ingest_user_order(spark, base_dir, fresh_work_path(spark, "user_order"),
                                     fresh_work_path(spark, "user_order_rejected"))
 

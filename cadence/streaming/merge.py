@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

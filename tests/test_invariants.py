@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cadence.operators import dataset as ds
 from cadence.operators import features as fe
 from cadence.operators import folds as fo
-from cadence.operators import metrics as me
 from cadence.operators import reports as rp
 from cadence.operators.ordering import row_number_by, running_total_by
 from cadence.plans import jobs
