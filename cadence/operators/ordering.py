@@ -28,13 +28,6 @@ def _freeze_ranges(df: DataFrame, group_cols: list[str], order: list[Column], pa
     return ranged.checkpoint(eager=True)
 
 
-def _slice_offsets(frozen: DataFrame, group_cols: list[str], value: Column, name: str) -> DataFrame:
-    totals = frozen.groupBy("_slice", *group_cols).agg(F.sum(value).alias("_slice_total"))
-    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select("_slice", *group_cols,
-                         F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias(name))
-
-
 def row_number_by(df: DataFrame, group_cols: list[str], order: list[Column], out: str = "rank",
                   partitions: int | None = None) -> DataFrame:
     """Exact ``row_number() over (partition by group order by order)``, 1-based, without a
@@ -52,13 +45,27 @@ def row_number_by(df: DataFrame, group_cols: list[str], order: list[Column], out
 def running_total_by(df: DataFrame, group_cols: list[str], order: list[Column], value: Column | str,
                      out: str, partitions: int | None = None) -> DataFrame:
     """Exact running sum of ``value`` in ``order`` within each group (current row included)."""
-    v = F.col(value) if isinstance(value, str) else value
-    frozen = _freeze_ranges(df.withColumn("_v", v), group_cols, order, partitions)
-    offsets = _slice_offsets(frozen, group_cols, F.col("_v"), "_offset")
+    return running_totals_by(df, group_cols, order, {out: value}, partitions)
+
+
+def running_totals_by(df: DataFrame, group_cols: list[str], order: list[Column], values: dict[str, Column | str],
+                      partitions: int | None = None) -> DataFrame:
+    """Several exact running sums (output name -> value) in ``order`` within each group,
+    from one frozen range partitioning."""
+    temps = {out: f"_v{i}" for i, out in enumerate(values)}
+    staged = df.select("*", *[(F.col(v) if isinstance(v, str) else v).alias(temps[out]) for out, v in values.items()])
+    frozen = _freeze_ranges(staged, group_cols, order, partitions)
+    totals = frozen.groupBy("_slice", *group_cols).agg(
+        *[F.sum(t).alias(f"{t}_total") for t in temps.values()])
+    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *group_cols, *[
+        F.coalesce(F.sum(f"{t}_total").over(before), F.lit(0)).alias(f"{t}_offset") for t in temps.values()])
     local = Window.partitionBy("_slice", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    sliced = frozen.withColumn("_local", F.sum("_v").over(local))
+    sliced = frozen.select("*", *[F.sum(t).over(local).alias(f"{t}_local") for t in temps.values()])
     keyed = sliced.join(_maybe_broadcast(offsets), on=["_slice", *group_cols], how="inner")
-    return keyed.withColumn(out, F.col("_offset") + F.col("_local")).drop("_slice", "_v", "_local", "_offset")
+    result = keyed.select("*", *[(F.col(f"{t}_offset") + F.col(f"{t}_local")).alias(out) for out, t in temps.items()])
+    helpers = [c for t in temps.values() for c in (t, f"{t}_offset", f"{t}_local")]
+    return result.drop("_slice", *helpers)
 
 
 def _maybe_broadcast(small: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .cohorts import DEFAULT_COHORTS, CohortRange
-from .dataset import training_set
+from .dataset import SPLIT_ONLINE_SQL, split_online, training_set
 from .features import FEATURES, window_actions, window_orders, window_users
 from .joins import join_dimension
 from .labels import first_buy_labels, first_buys_by_month
+from .ordering import running_totals_by
 from .shop import ShopTables, clean_catalogue, target_actions, target_orders
 
 
@@ -112,6 +113,47 @@ def feature_summary(shop: ShopTables, cohorts: CohortRange = DEFAULT_COHORTS) ->
     return feature_summary_by_cohort(training_set(shop, cohorts))
 
 
+def model_table_drift(shop: ShopTables) -> DataFrame:
+    """Drift of every feature from the training cohorts to the scored cohort of the submission run."""
+    return feature_drift(split_online(shop))
+
+
+# Coefficient of the two-sample Kolmogorov-Smirnov test at the 5% level: sqrt(-ln(0.025) / 2).
+KS_COEFFICIENT_05 = 1.3581
+
+
+def feature_drift(split: DataFrame, reference: str = "train", current: str = "score", features=FEATURES) -> DataFrame:
+    """Per feature: rows and mean of the ``reference`` and ``current`` parts of a split model
+    table, and the exact two-sample Kolmogorov-Smirnov distance between their values.
+
+    The values are reduced to one row per (feature, value) with a count per side
+    (map-side combined), and the two empirical distribution functions are exact running
+    totals of those counts in value order, computed slice by slice so that no feature's
+    values are sorted in one task. ``shifted`` marks a distance above the 5% critical
+    value for the two sample sizes.
+    """
+    rows = split.where(F.col("part").isin(reference, current))
+    stacked = rows.select((F.col("part") == reference).alias("_ref"), F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in features])).alias("x"))
+    counts = stacked.groupBy(F.col("x.feature").alias("feature"), F.col("x.v").alias("v")).agg(
+        F.count(F.when(F.col("_ref"), F.lit(1))).alias("n_r"), F.count(F.when(~F.col("_ref"), F.lit(1))).alias("n_c"))
+    # One row per feature: a size fixed by the feature list, safe to broadcast.
+    sizes = counts.groupBy("feature").agg(
+        F.sum("n_r").alias("n_ref"), F.sum("n_c").alias("n_cur"),
+        F.try_divide(F.sum(F.col("v") * F.col("n_r")), F.sum("n_r")).alias("mean_ref"),
+        F.try_divide(F.sum(F.col("v") * F.col("n_c")), F.sum("n_c")).alias("mean_cur"))
+    cum = running_totals_by(counts, ["feature"], [F.col("v")], {"cum_r": "n_r", "cum_c": "n_c"})
+    gap = cum.join(F.broadcast(sizes), "feature").select(
+        "feature", F.abs(F.try_divide(F.col("cum_r"), F.col("n_ref")) - F.try_divide(F.col("cum_c"), F.col("n_cur")))
+        .alias("gap"))
+    ks = gap.groupBy("feature").agg(F.max("gap").alias("ks"))
+    critical = F.lit(KS_COEFFICIENT_05) * F.sqrt(F.try_divide(F.col("n_ref") + F.col("n_cur"),
+                                                              F.col("n_ref") * F.col("n_cur")))
+    return sizes.join(ks, "feature").select(
+        "feature", "n_ref", "n_cur", "mean_ref", "mean_cur", "ks", critical.alias("ks_critical_05"),
+        (F.col("ks") > critical).alias("shifted"))
+
+
 # ---------------------------------------------------------------- approximate sizing
 
 def approx_price_medians(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -226,3 +268,25 @@ FROM s GROUP BY cohort, feature
 
 COHORT_LABEL_RATE_SQL = cohort_label_rate_sql()
 FEATURE_SUMMARY_BY_COHORT_SQL = feature_summary_sql()
+
+
+def feature_drift_sql(split_sql: str, reference: str = "train", current: str = "score") -> str:
+    parts = " UNION ALL ".join(f"SELECT part, '{f}' AS feature, {f}::DOUBLE AS v FROM t" for f in FEATURES)
+    return f"""
+WITH t AS ({split_sql}), s AS (SELECT * FROM ({parts}) WHERE part IN ('{reference}', '{current}')),
+z AS (SELECT feature, count(*) FILTER (WHERE part = '{reference}') AS n_ref,
+             count(*) FILTER (WHERE part = '{current}') AS n_cur,
+             avg(v) FILTER (WHERE part = '{reference}') AS mean_ref, avg(v) FILTER (WHERE part = '{current}') AS mean_cur
+      FROM s GROUP BY feature),
+c AS (SELECT feature, v, count(*) FILTER (WHERE part = '{reference}') AS c_ref,
+             count(*) FILTER (WHERE part = '{current}') AS c_cur FROM s GROUP BY feature, v),
+e AS (SELECT feature, sum(c_ref) OVER w AS le_ref, sum(c_cur) OVER w AS le_cur
+      FROM c WINDOW w AS (PARTITION BY feature ORDER BY v)),
+k AS (SELECT e.feature, max(abs(le_ref / n_ref - le_cur / n_cur)) AS ks FROM e JOIN z USING (feature) GROUP BY 1)
+SELECT feature, n_ref, n_cur, mean_ref, mean_cur, ks, {KS_COEFFICIENT_05} * sqrt((n_ref + n_cur) / (n_ref * n_cur)) AS ks_critical_05,
+       ks > {KS_COEFFICIENT_05} * sqrt((n_ref + n_cur) / (n_ref * n_cur)) AS shifted
+FROM z JOIN k USING (feature)
+"""
+
+
+MODEL_TABLE_DRIFT_SQL = feature_drift_sql(SPLIT_ONLINE_SQL)

@@ -272,6 +272,11 @@ def feature_summary_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.feature_summary(_shop(spark, base_dir))
 
 
+def model_table_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feature, the Kolmogorov-Smirnov distance between training cohorts and the scored cohort."""
+    return rp.model_table_drift(_shop(spark, base_dir))
+
+
 def approx_price_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate window and last-month median prices per (cohort, user)."""
     return rp.approx_price_medians(fe.window_orders(_shop(spark, base_dir)))

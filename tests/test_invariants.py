@@ -9,7 +9,7 @@ from cadence.operators import dataset as ds
 from cadence.operators import features as fe
 from cadence.operators import folds as fo
 from cadence.operators import reports as rp
-from cadence.operators.ordering import row_number_by, running_total_by
+from cadence.operators.ordering import row_number_by, running_total_by, running_totals_by
 from cadence.plans import jobs
 
 
@@ -132,3 +132,40 @@ def test_ranks_do_not_depend_on_partitioning(spark, sf_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     per_run = a.groupBy("run_id").agg(F.min("rank"), F.max("rank"), F.count(F.lit(1)).alias("n")).collect()
     assert all(r[1] == 1 and r[2] == r.n for r in per_run)
+
+
+def _ks_brute(a, b):
+    """Largest gap between the two empirical distribution functions, over every value seen."""
+    return max(abs(sum(x <= t for x in a) / len(a) - sum(x <= t for x in b) / len(b)) for t in set(a) | set(b))
+
+
+def test_feature_drift_matches_brute_force(spark):
+    # Small made-up split: ties across parts, repeated values, a constant feature,
+    # and a part ("valid") that must be ignored.
+    ref_x = [0.0, 0.0, 1.0, 2.5, 2.5, 7.0, 3.0]
+    cur_x = [2.5, 2.5, 9.0, 0.0]
+    ref_y = [1.0] * 7
+    cur_y = [1.0] * 4
+    rows = ([("train", x, y) for x, y in zip(ref_x, ref_y)] + [("score", x, y) for x, y in zip(cur_x, cur_y)]
+            + [("valid", 100.0, 5.0)])
+    split = spark.createDataFrame(rows, "part string, x double, y double").repartition(3)
+    out = {r["feature"]: r for r in rp.feature_drift(split, features=["x", "y"]).collect()}
+    assert set(out) == {"x", "y"}
+    assert math.isclose(out["x"]["ks"], _ks_brute(ref_x, cur_x), abs_tol=1e-12)
+    assert out["y"]["ks"] == 0.0 and not out["y"]["shifted"]
+    assert (out["x"]["n_ref"], out["x"]["n_cur"]) == (7, 4)
+    assert math.isclose(out["x"]["mean_ref"], sum(ref_x) / 7) and math.isclose(out["x"]["mean_cur"], sum(cur_x) / 4)
+    critical = rp.KS_COEFFICIENT_05 * math.sqrt((7 + 4) / (7 * 4))
+    assert math.isclose(out["x"]["ks_critical_05"], critical)
+    assert out["x"]["shifted"] == (out["x"]["ks"] > critical)
+
+
+def test_running_totals_share_one_partitioning(spark):
+    df = spark.range(0, 500).select((F.col("id") % 4).alias("g"), F.col("id"), (F.col("id") % 7).alias("a"),
+                                    (F.col("id") % 3 - 1).alias("b"))
+    ours = running_totals_by(df, ["g"], [F.col("id")], {"ca": "a", "cb": F.col("b") * 2}, partitions=6)
+    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("g", "id", F.sum("a").over(w).alias("ca"), F.sum(F.col("b") * 2).over(w).alias("cb"))
+    got = ours.select("g", "id", "ca", "cb")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert ours.columns == ["g", "id", "a", "b", "ca", "cb"]
