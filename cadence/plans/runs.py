@@ -253,7 +253,7 @@ def evaluate_test_cohort(shop: ShopTables, table: DataFrame, test: int, model_di
                           day_to_date(F.col("pred_day"), F.lit(label)).alias("pred_date"),
                           F.lit(label).alias("month"))
     months = table.sparkSession.range(1).select(F.lit(label).alias("month"))
-    truth = me.truth_for(shop, months)
+    truth = me.truth_for(shop, months).checkpoint(eager=True)
     n_truth = truth.groupBy().agg(F.count(F.lit(1)).alias("n_truth")).withColumn("cohort", F.lit(test))
     graded = me.competition_score(lists, truth, "cohort", n_truth)
     labelled = scored.select(F.lit(test).alias("cohort"), F.col("preds").alias("value"), F.col("buy").alias("label"))
