@@ -5,6 +5,7 @@ from conftest import assert_matches, duck
 from cadence.operators import dataset as ds
 from cadence.operators import features as fe
 from cadence.operators import labels as lb
+from cadence.operators import reports as rp
 from cadence.operators.shop import ShopTables
 
 KEY = ["cohort", "user_id"]
@@ -57,3 +58,9 @@ def test_odd_tables(spark, odd_dir):
     con = duck(odd_dir)
     assert_matches(ds.training_set(shop), con, ds.TRAINING_SET_SQL, KEY)
     assert_matches(fe.window_users(fe.window_orders(shop)), con, fe.WINDOW_USERS_SQL, KEY)
+
+
+def test_drift_on_odd_tables(spark, odd_dir):
+    """The drift report over the odd tables equals its SQL statement."""
+    shop = ShopTables.read(spark, odd_dir)
+    assert_matches(rp.model_table_drift(shop), duck(odd_dir), rp.MODEL_TABLE_DRIFT_SQL, ["feature"])
