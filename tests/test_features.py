@@ -1,6 +1,6 @@
 """Window features, labels and the model table against reference SQL."""
 
-from conftest import assert_matches, duck
+from sql_checks import assert_matches, duck
 
 from cadence.operators import dataset as ds
 from cadence.operators import features as fe
