@@ -2,15 +2,12 @@
 
 Sources are folders of Parquet files that land in arrival order (read with the
 declared schemas). Every query keeps its progress in a checkpoint folder, so a stop
-at any point followed by a restart neither loses nor repeats rows:
-
-* landing: stateless rules, then ``dropDuplicates`` on the full row with a watermark on
-  the arrival stamp (repeats share it), into the exactly-once Parquet file sink;
-* first purchases: a stream-static join with the target catalogue and a ``min``
-  aggregation keyed by (month, user), whose state outlives the latest allowed arrival;
-  updated keys replace their rows in the stored truth table;
-* daily looks: row and quantity totals by (day, category) and exact lookers via
-  ``dropDuplicates`` on (day, category, user) followed by a count;
+at any point followed by a restart neither loses nor repeats rows, and none keeps a
+watermark, so no row is too late:
+
+* landing: each batch adds the distinct rows that have not landed before;
+* first purchases: the batch's earliest date per (month, user) is merged with the stored one;
+* daily looks: the days that a batch touches are counted again from all landed rows;
 * model table and upload grading: micro-batches land their rows idempotently, then only
   the keys they touch are recomputed from everything landed and replaced.
 """
@@ -29,11 +26,8 @@ from ..operators.shop import ShopTables, clean_catalogue, target_catalogue
 from ..sources import tables as src
 from ..sources.ingest import ACTION_RULES, ORDER_RULES, LandingRules, read_landed, split_rows
 from ..sources.submissions import validate_submissions
-from .merge import replace_rows
+from .merge import path_exists, replace_rows
 
-ARRIVAL_SLACK = "1 day"          # arrival stamps are in order; this only absorbs jitter
-ORDER_LATENESS = "93 days"       # lines land <= 45 days after o_date: month state lives 3 months
-ACTION_LATENESS = "93 days"      # browse rows land <= 60 days after a_date
 BUCKETS = 64                     # sub-partitions of keyed tables, so a merge rewrites little
 
 
@@ -55,11 +49,27 @@ def _run(writer, available_now: bool = True):
 
 def land_stream(stream: DataFrame, rules: LandingRules, out_path: str, quarantine_path: str,
                 checkpoint_dir: str) -> None:
-    """Land a raw stream until it is drained: distinct accepted rows by month, rejects quarantined."""
+    """Land a raw stream until it is drained: distinct accepted rows by month, rejects quarantined.
+
+    A row is new unless it has landed in an earlier batch. Repeats share the arrival stamp, so
+    only landed rows from the batch's own span of arrivals are compared, however late it comes.
+    """
+    columns = [*rules.columns, rules.month_col]
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first, last = batch.agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
+        new = batch.select(*columns).distinct()
+        if path_exists(spark, out_path):
+            schema = T.StructType([*batch.select(*columns).schema, T.StructField("batch", T.LongType())])
+            landed = spark.read.schema(schema).parquet(out_path).where(
+                (F.col("batch") < batch_id) & (F.col("ingest_ts").isNull() | F.col("ingest_ts").between(first, last)))
+            new = new.subtract(landed.select(*columns))
+        (new.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(rules.month_col, "batch").parquet(out_path))
+
     accepted, rejected = split_rows(stream, rules)
-    distinct = accepted.withWatermark("ingest_ts", ARRIVAL_SLACK).dropDuplicates([*rules.columns, rules.month_col])
-    _run(distinct.writeStream.format("parquet").partitionBy(rules.month_col)
-         .option("path", out_path).option("checkpointLocation", f"{checkpoint_dir}/accepted"))
+    _run(accepted.writeStream.foreachBatch(land).option("checkpointLocation", f"{checkpoint_dir}/accepted"))
     _run(rejected.writeStream.format("parquet")
          .option("path", quarantine_path).option("checkpointLocation", f"{checkpoint_dir}/rejected"))
 
@@ -89,17 +99,19 @@ def maintain_first_buys(spark: SparkSession, landing_dir: str, sku: DataFrame, t
     catalogue = target_catalogue(sku).select("sku_id")
     lines = read_stream(spark, landing_dir, "user_order", max_files).select("user_id", "sku_id", "o_date")
     target = join_dimension(lines, catalogue, "sku_id", "inner", broadcast_ok=small_enough_to_broadcast(catalogue))
-    keyed = target.select("user_id", "o_date", F.trunc("o_date", "MM").cast("timestamp").alias("month_ts"))
-    firsts = keyed.withWatermark("month_ts", ORDER_LATENESS).groupBy("month_ts", "user_id") \
-        .agg(F.min("o_date").alias("o_date"))
+    keyed = target.select("user_id", "o_date", F.trunc("o_date", "MM").alias("month"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.select(F.to_date("month_ts").alias("month"), "user_id", "o_date",
-                            F.dayofmonth("o_date").alias("day"),
-                            F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int").alias("bucket"))
+        firsts = batch.groupBy("month", "user_id").agg(F.min("o_date").alias("o_date"))
+        if path_exists(spark, truth_path):  # a late line may come before or after the stored date
+            stored = read_truth(spark, truth_path).join(firsts.select("month", "user_id"), ["month", "user_id"], "left_semi")
+            firsts = (firsts.unionByName(stored.select("month", "user_id", "o_date"))
+                      .groupBy("month", "user_id").agg(F.min("o_date").alias("o_date")))
+        rows = firsts.select("month", "user_id", "o_date", F.dayofmonth("o_date").alias("day"),
+                             F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int").alias("bucket"))
         replace_rows(rows, truth_path, ["month", "user_id"], ["month", "bucket"], TRUTH_COLUMNS)
 
-    _run(firsts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
+    _run(keyed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
     return read_truth(spark, truth_path)
 
 
@@ -112,38 +124,37 @@ def read_truth(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily looks
 
+LOOK_COLUMNS = ["a_date", "cate", "look_rows", "look_times", "lookers"]
+
+
 def maintain_daily_looks(spark: SparkSession, landing_dir: str, sku: DataFrame, out_dir: str, checkpoint_dir: str,
                          max_files: int | None = None) -> DataFrame:
-    """Per (day, category) look rows, look times and distinct lookers, corrected by late rows."""
+    """Per (day, category) look rows, look times and distinct lookers, corrected by late rows.
+
+    Each batch lands its looks by month; the days it touches are then counted again from all
+    that has landed, so a row may come any time after its day.
+    """
     catalogue = clean_catalogue(sku).select("sku_id", "cate")
-    rows = read_stream(spark, landing_dir, "user_action", max_files).where(F.col("a_type") == 1)
-    with_cate = join_dimension(rows.select("user_id", "sku_id", "a_date", "a_num"), catalogue, "sku_id", "left",
-                               broadcast_ok=small_enough_to_broadcast(catalogue))
-    timed = with_cate.withColumn("day_ts", F.col("a_date").cast("timestamp")).withWatermark("day_ts", ACTION_LATENESS)
-    totals = timed.groupBy("day_ts", "cate").agg(F.count(F.lit(1)).alias("look_rows"),
-                                                 F.sum("a_num").alias("look_times"))
-    lookers = timed.dropDuplicates(["day_ts", "cate", "user_id"]).groupBy("day_ts", "cate") \
-        .agg(F.count(F.lit(1)).alias("lookers"))
-
-    def sink(path: str, cols: list[str]):
-        def merge(batch: DataFrame, _batch_id: int) -> None:
-            out = batch.select(F.to_date("day_ts").alias("a_date"), "cate", *cols)
-            replace_rows(out, path, ["a_date", "cate"], ["a_date"], ["a_date", "cate", *cols])
-        return merge
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(sink(f"{out_dir}/totals", ["look_rows", "look_times"]))
-         .option("checkpointLocation", f"{checkpoint_dir}/totals"))
-    _run(lookers.writeStream.outputMode("update").foreachBatch(sink(f"{out_dir}/lookers", ["lookers"]))
-         .option("checkpointLocation", f"{checkpoint_dir}/lookers"))
-    return read_daily_looks(spark, out_dir)
-
-
-def read_daily_looks(spark: SparkSession, out_dir: str) -> DataFrame:
-    t = spark.read.schema("cate int, look_rows bigint, look_times bigint, a_date date").parquet(f"{out_dir}/totals")
-    u = spark.read.schema("cate int, lookers bigint, a_date date").parquet(f"{out_dir}/lookers")
-    on = (t["a_date"] == u["a_date"]) & t["cate"].eqNullSafe(u["cate"])
-    return t.join(u, on, "left").select(t["a_date"], t["cate"], "look_rows", "look_times",
-                                        F.coalesce("lookers", F.lit(0)).alias("lookers"))
+    broadcast_ok = small_enough_to_broadcast(catalogue)
+    looks_path, daily_path = f"{out_dir}/looks", f"{out_dir}/daily"
+    looks = read_stream(spark, landing_dir, "user_action", max_files).where(F.col("a_type") == 1) \
+        .select("user_id", "sku_id", "a_date", "a_num", F.trunc("a_date", "MM").alias("a_month"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch", F.lit(batch_id).cast("long")).sortWithinPartitions("a_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("a_month", "batch").parquet(looks_path))
+        days = batch.select("a_month", "a_date").distinct()
+        landed = spark.read.schema("user_id bigint, sku_id bigint, a_date date, a_num bigint, a_month date, batch bigint") \
+            .parquet(looks_path).join(F.broadcast(days), ["a_month", "a_date"], "left_semi")  # one row per calendar day
+        with_cate = join_dimension(landed.select("user_id", "sku_id", "a_date", "a_num"), catalogue, "sku_id", "left",
+                                   broadcast_ok=broadcast_ok)
+        daily = with_cate.groupBy("a_date", "cate").agg(
+            F.count(F.lit(1)).alias("look_rows"), F.sum("a_num").alias("look_times"), F.countDistinct("user_id").alias("lookers"))
+        replace_rows(daily, daily_path, ["a_date", "cate"], ["a_date"], LOOK_COLUMNS)
+
+    _run(looks.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_dir))
+    return spark.read.schema("cate int, look_rows bigint, look_times bigint, lookers bigint, a_date date") \
+        .parquet(daily_path).select(*LOOK_COLUMNS)
 
 
 # ---------------------------------------------------------------- model table from streams
@@ -170,7 +181,10 @@ def _landed_shop(spark: SparkSession, facts_path: str, sku: DataFrame, users: Da
     facts = spark.read.schema(schema).parquet(facts_path)
     if who is not None:
         # Semi-join on the partition column too: untouched user buckets are pruned at planning/run time.
-        facts = facts.join(who, ["bucket", "user_id"], "left_semi")
+        if small_enough_to_broadcast(who):
+            facts = facts.join(F.broadcast(who), ["bucket", "user_id"], "left_semi")
+        else:
+            facts = join_dimension(facts, who.select("user_id"), "user_id", "inner", broadcast_ok=False)
     orders = facts.where(F.col("kind") == "order").select(
         "user_id", "sku_id", "o_id", F.col("d").alias("o_date"), "o_area", "o_sku_num", "ingest_ts")
     actions = facts.where(F.col("kind") == "action").select(
@@ -209,7 +223,8 @@ def maintain_model_table(spark: SparkSession, order_landing: str, action_landing
 
 
 def read_model_table_rows(spark: SparkSession, path: str, cohorts: CohortRange) -> DataFrame:
-    return spark.read.parquet(path).select(*TABLE_COLUMNS).where(F.col("cohort").between(cohorts.begin, cohorts.end))
+    return spark.read.parquet(path).select(*TABLE_COLUMNS).where(
+        F.col("user_id").isNotNull() & F.col("cohort").between(cohorts.begin, cohorts.end))
 
 
 # ---------------------------------------------------------------- grading uploads as they stream

@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -26,7 +27,12 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
 
 def replace_rows(batch: DataFrame, path: str, keys: list[str], partition_cols: list[str],
                  schema_columns: list[str], deleted_keys: DataFrame | None = None) -> None:
-    """Upsert ``batch`` (and delete ``deleted_keys``) into the table at ``path`` by ``keys``."""
+    """Upsert ``batch`` (and delete ``deleted_keys``) into the table at ``path`` by ``keys``.
+
+    Where rows can be deleted, each partition they are deleted from gets a marker row whose
+    other columns are null, so that a partition left without rows is replaced too. Readers of
+    such a table leave out rows without a key.
+    """
     spark = batch.sparkSession
     rows = batch.select(*schema_columns)
     if path_exists(spark, path):
@@ -42,7 +48,11 @@ def replace_rows(batch: DataFrame, path: str, keys: list[str], partition_cols: l
         if gone is not None:
             batch_keys = batch_keys.unionByName(gone)
         kept = in_touched.join(batch_keys, _null_safe_on(in_touched, batch_keys, keys), "left_anti")
-        merged = kept.unionByName(rows).checkpoint(eager=True)
+        merged = kept.unionByName(rows)
+        if deleted_keys is not None:
+            merged = merged.where(F.col(keys[-1]).isNotNull()).unionByName(
+                deleted_keys.select(*partition_cols).distinct(), allowMissingColumns=True)
+        merged = merged.checkpoint(eager=True)
     else:
         merged = rows
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
