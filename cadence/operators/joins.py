@@ -25,7 +25,7 @@ HOT_KEY_ROWS = 100_000
 
 def small_enough_to_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Measure the dimension (one small counting job) against the broadcast bound."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    return dim.count() <= max_rows
 
 
 def hot_keys(fact: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:

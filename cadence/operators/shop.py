@@ -90,7 +90,7 @@ def enrich_orders(shop: ShopTables) -> DataFrame:
     lines = shop.orders.select("user_id", "sku_id", "o_id", "o_date", "o_area", "o_sku_num")
     catalogue = clean_catalogue(shop.sku).select("sku_id", "price", "cate")
     with_sku = join_dimension(lines, catalogue, "sku_id", how="left")
-    with_user = with_sku.join(collapse_profiles(shop.users), "user_id", "left")
+    with_user = join_dimension(with_sku, collapse_profiles(shop.users), "user_id", how="left")
     return with_user.select(
         "user_id", "sku_id", "o_id", "o_date", "o_area", "o_sku_num", "price", "cate",
         "age", "sex", "user_lv_cd",

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from ..operators.ordering import row_number_by
 
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
-_DIGITS = r"^[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_BLANKS = " \t"
+_DIGITS = r"^[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MAX_BIGINT_TEXT = "9223372036854775807"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-header line with trimmed fields, parsed values and a reject reason (null if valid)."""
     body = lines.where(F.col("line_no") > 1)
-    uid = F.regexp_replace("user_id", _EDGE_BLANKS, "")
-    day = F.regexp_replace("pred_date", _EDGE_BLANKS, "")
+    uid = F.btrim("user_id", F.lit(_BLANKS))
+    day = F.btrim("pred_date", F.lit(_BLANKS))
     # Strip leading zeros before the length test so "007" is 7 and 20 digits never parse.
     digits = F.regexp_replace(uid, "^0+(?=[0-9])", "")
     fits = (F.length(digits) < 19) | ((F.length(digits) == 19) & (digits <= F.lit(MAX_BIGINT_TEXT)))
