@@ -40,6 +40,9 @@ ROUNDS = 200
 BUYER_WEIGHT = 20.0
 PATIENCE = 100
 MAX_ROUNDS = 2000
+# Smallest share of the rows in a leaf of the day model. MLlib has no penalty on leaf values,
+# and its first tree enters at full weight, so small leaves would fit single buyers.
+DAY_LEAF_SHARE = 0.03
 # Vector layout: level replaces user_lv_cd in third place.
 VECTOR_COLUMNS = ["age", "sex", "level"] + FEATURES[3:]
 _LEVEL_KEY = "_level_key"
@@ -76,18 +79,15 @@ def level_count(pipeline: PipelineModel) -> int:
 ROWS_PER_PARTITION = 200_000
 
 
-def frozen(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def frozen(rows: DataFrame) -> DataFrame:
     """Rows placed and ordered by key, checkpointed: a stable input for iterative fitting.
 
-    Boosting runs several jobs per round; on few rows the task count, not the data,
-    sets the time, so the partition count follows the row count (one per
-    ``ROWS_PER_PARTITION`` rows, at most the shuffle partitions).
+    Boosting samples rows by partition, so their places must not depend on the session.
+    Boosting also runs several jobs per round; on few rows the task count, not the data, sets
+    the time. So rows are hashed into one partition per ``ROWS_PER_PARTITION`` of them.
     """
-    n_max = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = rows.repartition(n_max, "cohort", "user_id").sortWithinPartitions("cohort", "user_id") \
-        .checkpoint(eager=True)
-    target = max(1, min(n_max, math.ceil(placed.count() / ROWS_PER_PARTITION)))
-    return placed.coalesce(target) if target < n_max else placed
+    partitions = max(1, math.ceil(rows.count() / ROWS_PER_PARTITION))
+    return rows.repartition(partitions, "cohort", "user_id").sortWithinPartitions("cohort", "user_id").checkpoint(eager=True)
 
 
 def in_parallel(*tasks: Callable[[], T]) -> list[T]:
@@ -109,9 +109,9 @@ def buy_classifier(rounds: int, max_bins: int = 32) -> GBTClassifier:
                          **GBT_SETTINGS)
 
 
-def day_regressor(rounds: int, max_bins: int = 32, min_leaf: int = 1) -> GBTRegressor:
+def day_regressor(rounds: int, max_bins: int = 32) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol="day", maxIter=rounds, maxBins=max_bins,
-                        lossType="squared", minInstancesPerNode=min_leaf, **GBT_SETTINGS)
+                        lossType="squared", minWeightFractionPerNode=DAY_LEAF_SHARE, **GBT_SETTINGS)
 
 
 @dataclass
@@ -141,8 +141,8 @@ def fit_buy(prep: Prepared, rounds: int = ROUNDS) -> GBTClassificationModel:
     return buy_classifier(rounds, prep.max_bins).fit(prep.rows)
 
 
-def fit_day(prep: Prepared, rounds: int = ROUNDS, min_leaf: int = 1) -> GBTRegressionModel:
-    return day_regressor(rounds, prep.max_bins, min_leaf).fit(prep.rows)
+def fit_day(prep: Prepared, rounds: int = ROUNDS) -> GBTRegressionModel:
+    return day_regressor(rounds, prep.max_bins).fit(prep.rows)
 
 
 def predict_buy(model: GBTClassificationModel, assembled: DataFrame, out: str = "preds") -> DataFrame:
@@ -169,7 +169,7 @@ def stop_early(losses: list[float], patience: int) -> tuple[int, int | None]:
 
 
 def early_stopping(prep: Prepared, valid: DataFrame, kind: str, patience: int = PATIENCE,
-                   max_rounds: int = MAX_ROUNDS, first_cap: int = ROUNDS, min_leaf: int = 1) -> tuple[list[float], int]:
+                   max_rounds: int = MAX_ROUNDS, first_cap: int = ROUNDS) -> tuple[list[float], int]:
     """Validation loss per round up to the stopping round, and the best round.
 
     ``kind`` is "buy" (log loss of the weighted purchase model) or "day" (squared error).
@@ -180,11 +180,9 @@ def early_stopping(prep: Prepared, valid: DataFrame, kind: str, patience: int =
     cap = min(first_cap, max_rounds)
     while True:
         if kind == "buy":
-            model = fit_buy(prep, cap)
-            losses = model.evaluateEachIteration(assembled)
+            losses = fit_buy(prep, cap).evaluateEachIteration(assembled)
         else:
-            model = fit_day(prep, cap, min_leaf)
-            losses = model.evaluateEachIteration(assembled, "squared")
+            losses = fit_day(prep, cap).evaluateEachIteration(assembled, "squared")
         best, last = stop_early(losses, patience)
         if last is not None:
             return losses[:last], best
@@ -200,33 +198,3 @@ def feature_importances(model) -> list[tuple[str, float]]:
 
 def save(model, path: str) -> None:
     model.write().overwrite().save(path)
-
-
-# Smallest rows per leaf tried for the day model. MLlib has neither the L2 leaf penalty nor
-# the minimum child weight of the original booster, and its first tree enters at full
-# weight, so on small inputs the day model needs a leaf-size floor to beat the mean.
-DAY_LEAF_GRID = (1, 10, 30, 60, 100, 200)
-
-
-@dataclass(frozen=True)
-class DaySettings:
-    min_leaf: int
-    rounds: int
-
-
-def tune_day(train: DataFrame, buyers_only: bool = False, cap: int = ROUNDS, patience: int = PATIENCE,
-             grid=DAY_LEAF_GRID) -> DaySettings:
-    """Leaf-size floor and round count of the day model, chosen on the last training
-    cohort held out (the validation cohort is never looked at)."""
-    last = train.agg(F.max("cohort")).first()[0]
-    earlier = train.where(F.col("cohort") < last)
-    held = train.where(F.col("cohort") == last)
-    if buyers_only:
-        held = held.where(F.col("buy") == 1)
-    if earlier.isEmpty() or held.isEmpty():
-        return DaySettings(1, cap)
-    inner = prepare(earlier, levels_from=train, buyers_only=buyers_only)
-    trials = in_parallel(*[(lambda leaf=leaf: (leaf, early_stopping(inner, held, "day", patience, cap, cap, leaf)))
-                           for leaf in grid])
-    leaf, (losses, best) = min(trials, key=lambda t: (t[1][0][t[1][1] - 1], -t[0]))
-    return DaySettings(leaf, best)
