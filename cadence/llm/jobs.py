@@ -20,7 +20,7 @@ def _tokenizer(file: str) -> str:
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest document id of its group of near-duplicates."""
-    return simhash.near_duplicates(_table(spark, base_dir, "documents")).drop("text_key")
+    return simhash.near_duplicates(_table(spark, base_dir, "documents")).drop("group", "text_key")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

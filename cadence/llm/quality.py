@@ -124,21 +124,21 @@ def fitted(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     It is fitted on at most ``per_class`` documents of each class, those whose ids hash lowest,
     so that its cost does not grow with the corpus. Other labels and null ids are ignored.
     """
-    named = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_lid"), F.col(label_col).cast("int").alias("good"))
-    classes = {r["good"]: r["count"] for r in named.where("good in (0, 1)").groupBy("good").count().collect()}
+    named = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("_lid"), F.col(label_col).cast("int").alias("_good"))
+    classes = {r["_good"]: r["count"] for r in named.where("_good in (0, 1)").groupBy("_good").count().collect()}
     order = [F.xxhash64("_lid"), F.col("_lid")]
-    picked = [named.where(F.col("good") == k).orderBy(*order).limit(per_class) for k in (0, 1)]
+    picked = [named.where(F.col("_good") == k).orderBy(*order).limit(per_class) for k in (0, 1)]
     sample = F.broadcast(picked[0].union(picked[1]))  # 2 * per_class ids
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([ngrams(t).astype("<i4").tobytes() for t in texts])
 
-    rows = (docs.join(sample, docs[id_col] == sample._lid).select("_lid", "good", features(F.col(text_col)).alias("grams"))
-            .toPandas().sort_values(["_lid", "good", "grams"]))
+    rows = (docs.join(sample, docs[id_col] == sample._lid).select("_lid", "_good", features(F.col(text_col)).alias("grams"))
+            .toPandas().sort_values(["_lid", "_good", "grams"]))
     if not len(rows):
         return None
-    good = rows["good"].to_numpy()
+    good = rows["_good"].to_numpy()
     return fit([np.frombuffer(g, "<i4") for g in rows["grams"]], good, classes.get(1, 0) / sum(classes.values()))
 
 

@@ -94,10 +94,10 @@ def links(fingerprints: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, fingerprint, component_id`` and the key of the row's text.
+    """One row per row of ``docs``: ``doc_id, fingerprint, component_id, group`` and the hash of the row's text, ``text_key``.
 
     component_id is the smallest id that can be reached over fingerprints at most two bits
-    apart, the row's own included. Texts without words share fingerprint 0 and are linked
+    apart, the row's own included; ``group`` tells groups apart even if ids are repeated. Texts without words share fingerprint 0 and are linked
     like any others. Repeated rows each get a row; null ids get a component but never name
     one (it is null if a component has no other ids). Other columns of ``docs`` are ignored.
     """
@@ -106,12 +106,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = connected_components(links(nodes)).select(F.col("id").alias("fp"), F.col("component").alias("root"))
     linked = freeze(grouped.join(nodes, "fp"))
     smallest = freeze(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    within = linked.join(smallest, "root").select("fp", "component_id", F.lit(True).alias("linked"))
+    within = linked.join(smallest, "root").select("fp", "root", "component_id", F.lit(True).alias("linked"))
     component = freeze(nodes.join(within, "fp", "left").select(
-        "fp", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("first_id")).alias("component_id")))
+        "fp", F.coalesce("root", "fp").alias("group"), F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("first_id")).alias("component_id")))
     return marked.join(component, "fp").select(
         F.col("_id").alias("doc_id"), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id",
-        F.col("_text").alias("text_key"))
+        "group", F.col("_text").alias("text_key"))
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
@@ -121,11 +121,9 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     one stays. A group without any id keeps one row too.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle_words)
-    # A group without ids has no component id; its fingerprint stands in for it.
-    group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("nameless")]
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("_id"),
                            F.col("text_key").alias("_text")))
-    best = freeze(groups.groupBy(*group).agg(first.alias("k")).select("k._id", "k._text"))
+    best = freeze(groups.groupBy("group").agg(first.alias("k")).select("k._id", "k._text"))
     kept = rows_of(docs, best, id_col, text_col)
     repeats = groups.groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     if repeats.isEmpty():

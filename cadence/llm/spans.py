@@ -56,7 +56,7 @@ def runs(texts: list[str], min_words: int) -> dict[str, np.ndarray]:
     backward = (begins >= past - size[row]) & (ends[np.maximum(begins, 0)] != at)
     i = np.concatenate([at[forward], begins[backward]])
     j = np.concatenate([ends[forward], at[backward]])
-    power, inverse = (np.concatenate([[1], np.cumprod(np.full(max(n - 1, 0), b, np.uint64), dtype=np.uint64)]).astype(np.uint64)
+    power, inverse = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(max(n - 1, 0), b, np.uint64)]), dtype=np.uint64)
                       for b in (_BASE, pow(_BASE, -1, 1 << 64)))
     hashes = np.fromiter(map(xxh64_intdigest, flat), np.uint64, n)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power[:n], dtype=np.uint64)])
@@ -83,7 +83,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A passage repeats if a run of consecutive sentences with ``min_words`` words or more
     (one sentence, if it alone is that long) stands elsewhere too. The first place stays:
     that of the smallest id, then the earliest in its text. A document made of repeats alone
-    keeps its row with an empty text. Null texts stay null. Rows with equal id and text are one
+    keeps its row with an empty text, and one that says the same over and over keeps it once.
+    Null texts stay null. Rows with equal id and text are one
     document, delivered twice, and keep the same passages. Null ids come before all others.
     """
     texts = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
