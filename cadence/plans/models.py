@@ -42,7 +42,7 @@ PATIENCE = 100
 MAX_ROUNDS = 2000
 # Smallest share of the rows in a leaf of the day model. MLlib has no penalty on leaf values,
 # and its first tree enters at full weight, so small leaves would fit single buyers.
-DAY_LEAF_SHARE = 0.03
+DAY_LEAF_SHARE = 0.1
 # Vector layout: level replaces user_lv_cd in third place.
 VECTOR_COLUMNS = ["age", "sex", "level"] + FEATURES[3:]
 _LEVEL_KEY = "_level_key"
