@@ -109,9 +109,9 @@ def buy_classifier(rounds: int, max_bins: int = 32) -> GBTClassifier:
                          **GBT_SETTINGS)
 
 
-def day_regressor(rounds: int, max_bins: int = 32) -> GBTRegressor:
+def day_regressor(rounds: int, max_bins: int = 32, leaf_share: float = DAY_LEAF_SHARE) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol="day", maxIter=rounds, maxBins=max_bins,
-                        lossType="squared", minWeightFractionPerNode=DAY_LEAF_SHARE, **GBT_SETTINGS)
+                        lossType="squared", minWeightFractionPerNode=leaf_share, **GBT_SETTINGS)
 
 
 @dataclass
@@ -141,8 +141,28 @@ def fit_buy(prep: Prepared, rounds: int = ROUNDS) -> GBTClassificationModel:
     return buy_classifier(rounds, prep.max_bins).fit(prep.rows)
 
 
-def fit_day(prep: Prepared, rounds: int = ROUNDS) -> GBTRegressionModel:
-    return day_regressor(rounds, prep.max_bins).fit(prep.rows)
+def fit_day(prep: Prepared, rounds: int = ROUNDS, leaf_share: float = DAY_LEAF_SHARE) -> GBTRegressionModel:
+    return day_regressor(rounds, prep.max_bins, leaf_share).fit(prep.rows)
+
+
+def buyer_settings(train: DataFrame, shares: tuple[float, ...] = (0.1, 0.2, 0.3), folds: int = 3, cap: int = 60) -> tuple[int, float]:
+    """Rounds and leaf share of a day model on buyers only, which are few: those with the
+    smallest squared error on buyers left out, over folds drawn by a hash of the row key."""
+    buyers = train.where(F.col("buy") == 1).withColumn("_fold", F.pmod(F.xxhash64("cohort", "user_id"), F.lit(folds))).checkpoint(eager=True)
+
+    def losses(fold: int) -> list[list[float]]:
+        held = buyers.where(F.col("_fold") == fold)
+        prep = prepare(buyers.where(F.col("_fold") != fold), levels_from=train)
+        if held.isEmpty() or prep.rows.isEmpty():
+            return []
+        seen = prep.apply(held).withColumn("day", F.col("day").cast("double")).checkpoint(eager=True)
+        return in_parallel(*[(lambda share=share: fit_day(prep, cap, share).evaluateEachIteration(seen, "squared")) for share in shares])
+
+    found = [x for x in in_parallel(*[(lambda f=f: losses(f)) for f in range(folds)]) if x]
+    if not found:
+        return cap, DAY_LEAF_SHARE
+    _, rounds, share = min((sum(fold[k][r] for fold in found), r + 1, share) for k, share in enumerate(shares) for r in range(cap))
+    return rounds, share
 
 
 def predict_buy(model: GBTClassificationModel, assembled: DataFrame, out: str = "preds") -> DataFrame:

@@ -51,7 +51,7 @@ def train_day_regressor(shop: ShopTables, model_path: str | None = None, rounds:
     table = _table(shop, "2016-11", "2017-04")
     train = _part(table, "2016-11", "2017-03")
     prep = ml.prepare(train, levels_from=train, buyers_only=buyers_only)
-    model = ml.fit_day(prep, rounds)
+    model = ml.fit_day(prep, *ml.buyer_settings(train, cap=min(rounds, 60))) if buyers_only else ml.fit_day(prep, rounds)
     if model_path:
         ml.save(model, model_path)
     valid = prep.apply(_part(table, "2017-04", "2017-04"))

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators import dataset as ds
+from cadence.operators import labels as lb
 from cadence.plans import models as ml
 from cadence.plans import runs
 
@@ -64,3 +65,25 @@ def test_feature_importance_table(shop):
     rows = imp.collect()
     assert len(rows) == 27 and sorted(r["rank"] for r in rows) == list(range(1, 28))
     assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+
+
+def test_fits_do_not_depend_on_the_session(spark, offline):
+    """Equal predictions of both models whatever the number of shuffle partitions."""
+    valid, usual = offline.where(F.col("part") == "valid"), spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for partitions in ("4", "7", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            prep = ml.prepare(offline.where(F.col("part") == "train"))
+            scored = ml.predict_day(ml.fit_day(prep, 4), ml.predict_buy(ml.fit_buy(prep, 4), prep.apply(valid)))
+            found.append(sorted(map(tuple, scored.select("cohort", "user_id", "preds", "pred_day").collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert found[0] == found[1] == found[2]
+
+
+def test_backtest_of_one_month(shop):
+    row = runs.rolling_backtest(shop, tests=("2017-05",)).first()
+    truth = lb.truth_first_buy(shop, "2017-08").count()
+    assert 0 < row.s < 1 and 0.5 < row.auc < 1 and row.n_truth == truth
+    assert abs(row.s - (0.4 * row.s1 + 0.6 * row.s2)) < 1e-9
