@@ -9,8 +9,8 @@ from .cohorts import DEFAULT_COHORTS, CohortRange
 from .features import FEATURES, cohort_features, cohort_features_sql
 from .shop import ShopTables
 
-# Columns the model table stores as whole numbers (int).
-INT_COLUMNS = ["sep_ave_day", "look_days", "look_total_times", "seq_look_ave_day", "last_look_days", "is_attention",
+# Columns the model table stores as int. look_total_times stays a bigint: a crawler's looks can exceed an int.
+INT_COLUMNS = ["sep_ave_day", "look_days", "seq_look_ave_day", "last_look_days", "is_attention",
                "lm_is_buy", "lm_order_times", "lm_sku_total_num", "lm_sku_id_num", "buy", "day"]
 LABELS = ["buy", "day"]
 TABLE_COLUMNS = ["cohort", "user_id", *FEATURES, *LABELS]

@@ -124,6 +124,11 @@ def read_truth(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily looks
 
+def read_truth_month(spark: SparkSession, path: str, month: str = "2017-08") -> DataFrame:
+    """The target buyers of one month and their first purchase, from the table that ``maintain_first_buys`` keeps."""
+    return read_truth(spark, path).where(F.col("month") == F.to_date(F.lit(f"{month}-01"))).select("user_id", "o_date", "day")
+
+
 LOOK_COLUMNS = ["a_date", "cate", "look_rows", "look_times", "lookers"]
 
 
