@@ -107,13 +107,19 @@ def pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, capacity
 
 
 def _island(capacity: int, epoch: int) -> Callable[..., Column]:
+    # The first epoch has no column for arrivals: Arrow can crash on lists of lists that are all empty.
+    @F.pandas_udf("array<array<int>>")
+    def own(block: pd.Series, island: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([evolve(s.tolist(), capacity, [], hash((int(k), int(i), epoch)))
+                          for k, i, s in zip(block, island, sizes)])
+
     @F.pandas_udf("array<array<int>>")
     def best(block: pd.Series, island: pd.Series, sizes: pd.Series, arrived: pd.Series) -> pd.Series:
         return pd.Series([evolve(s.tolist(), capacity, [[b.tolist() for b in packing] for packing in a],
                                  hash((int(k), int(i), epoch)))
                           for k, i, s, a in zip(block, island, sizes, arrived)])
 
-    return best
+    return best if epoch else own
 
 
 def _packed(items: DataFrame, blocks: int, capacity: int) -> DataFrame:
@@ -121,12 +127,11 @@ def _packed(items: DataFrame, blocks: int, capacity: int) -> DataFrame:
     dealt = items.select(F.pmod(F.xxhash64("slot"), F.lit(blocks)).alias("block"), F.struct(*items.columns).alias("item"))
     block = freeze(dealt.groupBy("block").agg(F.sort_array(F.collect_list("item")).alias("items")))
     sizes = F.transform("items", lambda x: x["length"])
-    nothing = F.array().cast("array<array<array<int>>>")
-    state = block.select("block", F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"), sizes.alias("sizes"),
-                         nothing.alias("arrived"))
+    state = block.select("block", F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"), sizes.alias("sizes"))
     for epoch in range(EPOCHS):
         best = _island(capacity, epoch)
-        found = freeze(state.repartition("block", "island").select("block", "island", best("block", "island", "sizes", "arrived").alias("packing")))
+        found = freeze(state.repartition("block", "island").select(
+            "block", "island", best(*state.columns).alias("packing")))
         # Each island keeps its best packing and sends it to the next one.
         sent = found.select("block", F.explode(F.array("island", (F.col("island") + 1) % ISLANDS)).alias("island"), "packing")
         arrived = sent.groupBy("block", "island").agg(F.collect_list("packing").alias("arrived"))
