@@ -12,6 +12,7 @@ from ..operators import features as fe
 from ..operators import folds as fo
 from ..operators import labels as lb
 from ..operators import metrics as me
+from ..operators import purchases as pu
 from ..operators import ranking as rk
 from ..operators import reports as rp
 from ..operators import shop as sh
@@ -197,6 +198,13 @@ def submission_topn(spark: SparkSession, base_dir: str) -> DataFrame:
     return top
 
 
+def blend_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One ranked list per cohort, averaged over all runs that scored it; the first 50 000 written as the upload file."""
+    blended = rk.blended_lists(_scores(spark, base_dir))
+    rk.write_ranked_files(rk.top_n(blended), fresh_work_path(spark, "blended"), ["user_id", "pred_date"], group_col="cohort_month")
+    return blended
+
+
 def rank_discount(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each ranked position of the first 50 000 with its weight 1 / (1 + ln rank)."""
     return rk.rank_discounts(rk.ranked_lists(_scores(spark, base_dir)))
@@ -242,6 +250,16 @@ def first_last_order_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.first_last_order_per_user(src.read_orders(spark, base_dir))
 
 
+def looks_before_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The looks at a product that led up to each purchase of it, and how far ahead they began."""
+    return pu.looks_before_purchase(_shop(spark, base_dir))
+
+
+def repurchase_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of buyers still away after so many days, by membership level, counting those who never returned."""
+    return pu.repurchase_curve(_shop(spark, base_dir))
+
+
 def monthly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Target buyers, orders, lines, quantity, lookers and looks per calendar month."""
     return rp.monthly_activity(_shop(spark, base_dir))
@@ -347,6 +365,21 @@ def bagged_ensemble_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.bagged_scores(_shop(spark, base_dir))
 
 
+def bagged_scores_without_stack(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase scores of three early-stopped bags over the plain features, averaged."""
+    return runs.bagged_scores_without_stack(_shop(spark, base_dir), fresh_work_path(spark, "bags"))
+
+
+def parameter_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tree depth and learning rate of both models, chosen on one cohort and confirmed on the next."""
+    return runs.parameter_search(_shop(spark, base_dir), fresh_work_path(spark, "chosen_models"))
+
+
+def monthly_run_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The grades that the runs of July and August 2017 would really have got, from what had landed by then."""
+    return runs.monthly_run_replay(_shop(spark, base_dir), fresh_work_path(spark, "monthly_runs"))
+
+
 def online_single_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """The submission run: fit, score 2017-06, rank for September 2017, write list and models."""
     return runs.online_single_model(_shop(spark, base_dir), fresh_work_path(spark, "online_single"))

@@ -104,14 +104,14 @@ def with_buy_weight(rows: DataFrame) -> DataFrame:
     return rows.withColumn("w", F.when(F.col("buy") == 1, F.lit(BUYER_WEIGHT)).otherwise(F.lit(1.0)))
 
 
-def buy_classifier(rounds: int, max_bins: int = 32) -> GBTClassifier:
+def buy_classifier(rounds: int, max_bins: int = 32, **settings) -> GBTClassifier:
     return GBTClassifier(featuresCol="features", labelCol="buy", weightCol="w", maxIter=rounds, maxBins=max_bins,
-                         **GBT_SETTINGS)
+                         **GBT_SETTINGS | settings)
 
 
-def day_regressor(rounds: int, max_bins: int = 32, leaf_share: float = DAY_LEAF_SHARE) -> GBTRegressor:
+def day_regressor(rounds: int, max_bins: int = 32, leaf_share: float = DAY_LEAF_SHARE, **settings) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol="day", maxIter=rounds, maxBins=max_bins,
-                        lossType="squared", minWeightFractionPerNode=leaf_share, **GBT_SETTINGS)
+                        lossType="squared", minWeightFractionPerNode=leaf_share, **GBT_SETTINGS | settings)
 
 
 @dataclass
@@ -137,12 +137,12 @@ def prepare(train: DataFrame, levels_from: DataFrame | None = None, buyers_only:
     return Prepared(pipeline, frozen(rows.select("cohort", "user_id", "features", "buy", "day", "w")))
 
 
-def fit_buy(prep: Prepared, rounds: int = ROUNDS) -> GBTClassificationModel:
-    return buy_classifier(rounds, prep.max_bins).fit(prep.rows)
+def fit_buy(prep: Prepared, rounds: int = ROUNDS, **settings) -> GBTClassificationModel:
+    return buy_classifier(rounds, prep.max_bins, **settings).fit(prep.rows)
 
 
-def fit_day(prep: Prepared, rounds: int = ROUNDS, leaf_share: float = DAY_LEAF_SHARE) -> GBTRegressionModel:
-    return day_regressor(rounds, prep.max_bins, leaf_share).fit(prep.rows)
+def fit_day(prep: Prepared, rounds: int = ROUNDS, leaf_share: float = DAY_LEAF_SHARE, **settings) -> GBTRegressionModel:
+    return day_regressor(rounds, prep.max_bins, leaf_share, **settings).fit(prep.rows)
 
 
 def buyer_settings(train: DataFrame, shares: tuple[float, ...] = (0.1, 0.2, 0.3), folds: int = 3, cap: int = 60) -> tuple[int, float]:

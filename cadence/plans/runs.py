@@ -6,6 +6,8 @@ needs) and checkpointed, so the many passes of boosting and the fold loop reuse
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -13,13 +15,16 @@ from pyspark.sql import functions as F
 
 from ..functions.scoring import day_to_date
 from ..operators import dataset as ds
+from ..operators import features as fe
 from ..operators import folds as fo
+from ..operators import labels as lb
 from ..operators import metrics as me
 from ..operators import ranking as rk
 from ..operators.cohorts import CohortRange
 from ..operators.shop import ShopTables
 from ..functions.calendar import index_to_date, month_to_index
 from . import models as ml
+from .model_table import facts_until
 
 
 def _table(shop: ShopTables, first: str | int, last: str | int) -> DataFrame:
@@ -165,14 +170,29 @@ def bagged_scores(shop: ShopTables, bags: int = fo.BAGS, rounds_cap: int = ml.MA
     table = _table(shop, "2016-11", "2017-06")
     fit_rows = _part(table, "2016-11", "2017-05").join(oof.select("cohort", "user_id", "oof"), ["cohort", "user_id"])
     score_rows = _part(table, "2017-06", "2017-06").join(side, ["cohort", "user_id"])
-    split = fo.bag_split(fit_rows, bags)
-    stacked_cols = ml.VECTOR_COLUMNS + ["oof"]
+    return _bagged(fit_rows, score_rows, ml.VECTOR_COLUMNS + ["oof"], bags, fo.TEST_SHARE, rounds_cap, patience)
+
+
+def bagged_scores_without_stack(shop: ShopTables, model_dir: str | None = None, bags: int = fo.BAGS, test_share: float = fo.TEST_SHARE,
+                                rounds_cap: int = ml.MAX_ROUNDS, patience: int = ml.PATIENCE) -> DataFrame:
+    """Purchase model bagged over the plain features: no out-of-fold score is made or used."""
+    table = _table(shop, "2016-11", "2017-06")
+    return _bagged(_part(table, "2016-11", "2017-05"), _part(table, "2017-06", "2017-06"), ml.VECTOR_COLUMNS, bags, test_share,
+                   rounds_cap, patience, model_dir)
+
+
+def _bagged(fit_rows: DataFrame, score_rows: DataFrame, columns: list[str], bags: int, test_share: float, rounds_cap: int,
+            patience: int, model_dir: str | None = None) -> DataFrame:
+    """The mean probability, per scored row, of models that each stopped on the rows their bag holds out."""
+    split = fo.bag_split(fit_rows, bags, test_share)
 
     def one_bag(b: int) -> DataFrame:
         rows = fit_rows.join(split.where(F.col("bag") == b).select("cohort", "user_id", "is_test"), ["cohort", "user_id"])
-        prep = _prepare_stacked(rows.where(F.col("is_test") == 0), fit_rows, stacked_cols)
+        prep = _prepare_stacked(rows.where(F.col("is_test") == 0), fit_rows, columns)
         _, best = _stacked_early_stop(prep, rows.where(F.col("is_test") == 1), patience, rounds_cap)
         model = ml.buy_classifier(best, prep.max_bins).fit(prep.rows)
+        if model_dir:
+            ml.save(model, f"{model_dir}/bag_{b}")
         return ml.predict_buy(model, prep.apply(score_rows), "p").select("cohort", "user_id", "p")
 
     scored_parts = ml.in_parallel(*[(lambda b=b: one_bag(b)) for b in range(bags)])
@@ -220,6 +240,19 @@ def online_stacked_model(shop: ShopTables, out_dir: str, n: int = rk.SUBMISSION_
 
 # ---------------------------------------------------------------- offline grading
 
+def graded_list(shop: ShopTables, scored: DataFrame, cohort: int, n: int = rk.SUBMISSION_SIZE) -> tuple[DataFrame, DataFrame]:
+    """The first ``n`` users of a scored cohort in rank order, and the list's competition score as one row."""
+    label = index_to_date(cohort + 3)
+    ranked = rk.rank_table(scored.select("user_id", "preds", "pred_day")).where(F.col("rank") <= n)
+    lists = ranked.select(F.lit(cohort).alias("cohort"), "rank", "user_id",
+                          day_to_date(F.col("pred_day"), F.lit(label)).alias("pred_date"),
+                          F.lit(label).alias("month"))
+    months = shop.orders.sparkSession.range(1).select(F.lit(label).alias("month"))
+    truth = me.truth_for(shop, months).checkpoint(eager=True)
+    n_truth = truth.groupBy().agg(F.count(F.lit(1)).alias("n_truth")).withColumn("cohort", F.lit(cohort))
+    return lists, me.competition_score(lists, truth, "cohort", n_truth)
+
+
 def evaluate_test_cohort(shop: ShopTables, table: DataFrame, test: int, model_dir: str | None = None,
                          n: int = rk.SUBMISSION_SIZE) -> dict:
     """Fit on t-6..t-2, stop on t-1, score t, grade against month t+3. Returns one result row."""
@@ -235,15 +268,7 @@ def evaluate_test_cohort(shop: ShopTables, table: DataFrame, test: int, model_di
         ml.save(buy, f"{model_dir}/buy_model")
         ml.save(day, f"{model_dir}/day_model")
     scored = ml.predict_day(day, ml.predict_buy(buy, prep.apply(test_rows))).checkpoint(eager=True)
-    label = index_to_date(test + 3)
-    ranked = rk.rank_table(scored.select("user_id", "preds", "pred_day")).where(F.col("rank") <= n)
-    lists = ranked.select(F.lit(test).alias("cohort"), "rank", "user_id",
-                          day_to_date(F.col("pred_day"), F.lit(label)).alias("pred_date"),
-                          F.lit(label).alias("month"))
-    months = table.sparkSession.range(1).select(F.lit(label).alias("month"))
-    truth = me.truth_for(shop, months).checkpoint(eager=True)
-    n_truth = truth.groupBy().agg(F.count(F.lit(1)).alias("n_truth")).withColumn("cohort", F.lit(test))
-    graded = me.competition_score(lists, truth, "cohort", n_truth)
+    _, graded = graded_list(shop, scored, test, n)
     labelled = scored.select(F.lit(test).alias("cohort"), F.col("preds").alias("value"), F.col("buy").alias("label"))
     auc = me.exact_auc(labelled, "cohort")
     mse = scored.groupBy(F.lit(test).alias("cohort")).agg(F.avg((F.col("pred_day") - F.col("day")) ** 2).alias("mse"))
@@ -273,3 +298,69 @@ def rolling_backtest(shop: ShopTables, tests=("2017-03", "2017-04", "2017-05"),
     return spark.createDataFrame(rows, "cohort int, s1 double, s2 double, s double, auc double, mse double, "
                                        "best_round_buy int, best_round_day int, n_truth bigint")
 
+
+def monthly_run_replay(shop: ShopTables, out_dir: str, months: tuple[str, ...] = ("2017-07", "2017-08"),
+                       rounds: int = ml.ROUNDS) -> DataFrame:
+    """The monthly run as it would have gone: each sees only facts landed before its month began, and is
+    graded once that month is over. ``late_users`` bought in the scored window but landed too late to be listed."""
+    def one_run(run: int) -> tuple:
+        month = index_to_date(run)
+        known = facts_until(shop, dt.datetime.combine(month, dt.time()))
+        table = _table(known, run - 10, run - 3)
+        prep = ml.prepare(_part(table, run - 10, run - 4))
+        buy, day = ml.in_parallel(lambda: ml.fit_buy(prep, rounds), lambda: ml.fit_day(prep, rounds))
+        ml.save(buy, f"{out_dir}/{month}/buy_model")
+        ml.save(day, f"{out_dir}/{month}/day_model")
+        score_rows = _part(table, run - 3, run - 3)
+        scored = ml.predict_day(day, ml.predict_buy(buy, prep.apply(score_rows))).checkpoint(eager=True)
+        lists, graded = graded_list(shop, scored, run - 3)
+        write_list(lists, f"{out_dir}/{month}/list", ["user_id", "pred_date"])
+        cohort = CohortRange.of(run - 3, run - 3)
+        everyone = fe.window_users(fe.window_orders(shop, cohort))
+        late = everyone.join(score_rows.select("cohort", "user_id"), ["cohort", "user_id"], "left_anti").count()
+        row = graded.first()
+        if row is None:  # nobody to list
+            n_truth = lb.truth_first_buy(shop, f"{month:%Y-%m}").count()
+            return month, None, None, None, 0, n_truth, 0, late
+        return month, row["s1"], row["s2"], row["s"], row["n_list"], row["n_truth"], row["n_hit"], late
+
+    rows = ml.in_parallel(*[(lambda r=r: one_run(r)) for r in sorted(map(month_to_index, months))])
+    return shop.orders.sparkSession.createDataFrame(
+        rows, "month date, s1 double, s2 double, s double, n_list bigint, n_truth bigint, n_hit bigint, late_users bigint")
+
+
+# ---------------------------------------------------------------- choosing settings
+
+def parameter_search(shop: ShopTables, model_dir: str | None = None, depths: tuple[int, ...] = (3, 5),
+                     rates: tuple[float, ...] = (0.05, 0.1), rounds: int = ml.ROUNDS) -> DataFrame:
+    """Both models with every pair of tree depth and learning rate: chosen on the validation cohort, confirmed on the test cohort.
+
+    The purchase model is judged by the area under its ROC curve, the day model by squared error.
+    Ties go to the shallower tree, then to the smaller rate.
+    """
+    table = _table(shop, "2016-11", "2017-05")
+    prep = ml.prepare(_part(table, "2016-11", "2017-03"))
+    valid, test = (prep.apply(_part(table, m, m)).checkpoint(eager=True) for m in ("2017-04", "2017-05"))
+
+    def measure(kind: str, model, rows: DataFrame) -> float | None:
+        if kind == "day":
+            return ml.predict_day(model, rows).agg(F.avg((F.col("pred_day") - F.col("day")) ** 2)).first()[0]
+        labelled = ml.predict_buy(model, rows).select(F.lit(0).alias("run"), F.col("preds").alias("value"), F.col("buy").alias("label"))
+        found = me.exact_auc(labelled, "run").first()
+        return found["auc"] if found else None
+
+    def one_fit(kind: str, depth: int, rate: float) -> tuple:
+        fit = ml.fit_buy if kind == "buy" else ml.fit_day
+        model = fit(prep, rounds, maxDepth=depth, stepSize=rate)
+        return kind, depth, rate, measure(kind, model, valid), model
+
+    fits = ml.in_parallel(*[(lambda k=k, d=d, r=r: one_fit(k, d, r)) for k in ("buy", "day") for d in depths for r in rates])
+    rows = []
+    for kind, sign in (("buy", -1), ("day", 1)):
+        tried = [f for f in fits if f[0] == kind]
+        best = min(tried, key=lambda f: (f[3] is None, sign * (f[3] or 0.0), f[1], f[2]))
+        if model_dir:
+            ml.save(best[4], f"{model_dir}/{kind}_model")
+        rows += [(*f[:4], int(f is best), measure(kind, f[4], test) if f is best else None) for f in tried]
+    return shop.orders.sparkSession.createDataFrame(
+        rows, "model string, depth int, learning_rate double, valid_score double, chosen int, test_score double")
