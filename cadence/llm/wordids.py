@@ -22,6 +22,8 @@ from .tokencount import byte_of_symbol
 
 #: Words whose ids one Python worker keeps.
 _KEPT = 400_000
+#: Characters of a batch of texts that are split into words at a time; a text is never divided.
+_AT_ONCE = 1 << 22
 #: Characters that lower-case one to one and are their own composed form.
 _PLAIN = re.compile(r"[!-~À-ÖØ-öø-įĴ-ňŊ-ž]+")
 _PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s\x02]|_)+|\x02")
@@ -81,6 +83,15 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
+        found, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= _AT_ONCE or end == len(texts):
+                found += self._encoded(texts[start:end])
+                start, size = end, 0
+        return found
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
         odd = [any(map(t.__contains__, self.special)) or bool(_SEPARATORS.search(t)) for t in texts]
         words = [[] if o else t.split() for t, o in zip(texts, odd)]
         new = self._new(list(set(chain.from_iterable(words)).difference(self.known)))
