@@ -87,3 +87,34 @@ def test_backtest_of_one_month(shop):
     truth = lb.truth_first_buy(shop, "2017-08").count()
     assert 0 < row.s < 1 and 0.5 < row.auc < 1 and row.n_truth == truth
     assert abs(row.s - (0.4 * row.s1 + 0.6 * row.s2)) < 1e-9
+
+
+def test_bags_without_the_stack_score_each_row_once(shop, tmp_path):
+    scored = runs.bagged_scores_without_stack(shop, str(tmp_path), bags=2, test_share=0.25, rounds_cap=6, patience=3).checkpoint()
+    expected = ds.split_online(shop).where(F.col("part") == "score").select("cohort", "user_id")
+    assert scored.count() == expected.count() and scored.select("cohort", "user_id").exceptAll(expected).isEmpty()
+    assert scored.where("preds is null or preds < 0 or preds > 1").isEmpty()
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["bag_0", "bag_1"]
+
+
+def test_search_confirms_only_the_chosen_settings(shop, tmp_path):
+    rows = runs.parameter_search(shop, str(tmp_path), rounds=4).collect()
+    assert len({(r.model, r.depth, r.learning_rate) for r in rows}) == len(rows) == 8
+    for kind, better in (("buy", max), ("day", min)):
+        tried = [r for r in rows if r.model == kind]
+        chosen, = [r for r in tried if r.chosen]
+        assert chosen.valid_score == better(r.valid_score for r in tried)
+        assert all((r.test_score is not None) == (r is chosen) for r in tried)
+
+
+def test_a_replayed_run_ignores_what_lands_later(shop, tmp_path):
+    row = runs.monthly_run_replay(shop, str(tmp_path / "all"), months=("2017-07",), rounds=4).first()
+    truth = lb.truth_first_buy(shop, "2017-07").count()
+    assert row.n_truth == truth and 0 <= row.n_hit <= row.n_list and row.late_users > 0
+    # The same run when nothing later has landed yet: the same list, nobody late and no truth.
+    known = shop.with_facts(shop.orders.where("ingest_ts < '2017-07-01'"), shop.actions.where("ingest_ts < '2017-07-01'"))
+    early = runs.monthly_run_replay(known, str(tmp_path / "known"), months=("2017-07",), rounds=4).first()
+    assert (early.n_list, early.late_users, early.n_truth) == (row.n_list, 0, 0)
+    lists = [shop.orders.sparkSession.read.option("header", True).csv(str(tmp_path / d / "2017-07-01" / "list")).collect()
+             for d in ("all", "known")]
+    assert sorted(lists[0]) == sorted(lists[1]) and len(lists[0]) == row.n_list
