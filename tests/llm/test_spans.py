@@ -25,10 +25,26 @@ def test_repeats_go_and_the_rest_stays(documents):
     assert set(spans.without_repeats(docs).columns) == {*docs.columns, "cut_sentences"}
 
 
-def test_every_sentence_of_a_long_repeat_is_in_a_run():
+def test_every_word_of_a_long_repeat_is_in_a_run():
     rng = random.Random(5)
     for _ in range(200):
         text = " ".join("w " * rng.randint(0, 12) + "w." for _ in range(rng.randint(1, 12)))
         found = spans.runs([text], 25)
         covered = {k for i, j in zip(found["i"], found["j"]) for k in range(i, j + 1)}
-        assert covered == (set(range(text.count("."))) if text.count("w") >= 25 else set())
+        assert covered == (set(range(text.count("w"))) if text.count("w") >= 25 else set())
+
+
+def test_repeats_that_begin_and_end_within_sentences(documents):
+    rng = random.Random(6)
+    words = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+    for join, some in ((" ", words), ("", lambda n: [chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(n)])):
+        passages = [some(50) for _ in range(30)]
+        own = [(some(20), some(20)) for _ in range(60)]
+        texts = [join.join([*own[k][0], *passages[k % 30], *own[k][1]]) for k in range(60)]
+        rows = {r.doc_id: r for r in spans.without_repeats(documents(texts)).collect()}
+        assert all(rows[k].text == texts[k] and rows[k].cut_sentences == 0 for k in range(30))
+        for k in range(30, 60):
+            before, after = join.join(own[k][0]), join.join(own[k][1])
+            assert rows[k].text.startswith(before) and rows[k].text.endswith(after) and rows[k].cut_sentences == 1
+            rest = rows[k].text[len(before):len(rows[k].text) - len(after)]
+            assert len(rest.split() if join else rest) < 2 * spans.MARK_EVERY
