@@ -3,7 +3,8 @@
 A page is read as a sequence of words and tags. Words score positive, or negative where they
 stand in a part of the page that rarely is content; tags score negative, hardly at all if they
 are common within articles and strongly if they separate the parts of a page. One scan finds
-the contiguous stretch with the highest sum. An advert or form in the middle of an article costs
+the contiguous stretch with the highest sum. On pages that do not mark their article, all parts
+but the unwanted ones may hold it. An advert or form in the middle of an article costs
 little, so that the stretch can go on behind it. Scores are log-odds from labelled pages: those
 that mark their article themselves. Parts within the stretch that are not content (adverts,
 forms, reader comments) are left out of the text.
@@ -99,11 +100,20 @@ class Weights:
     tags: dict[str, float] = field(default_factory=dict)
     words: dict[str, float] = field(default_factory=dict)
 
-    def score(self, event: Event) -> float:
+    def score(self, event: Event, marked: bool) -> float:
+        """An event's score on a page that marks its article (``marked``) or does not."""
         if event.text is None:
             cost = self.tags.get(event.key, -2.0 if event.key.lstrip("/").split(".")[0] in PARTS else -0.01)
-            return max(cost, -0.5) if event.unwanted else cost
-        return len(event.text.split()) * (-0.2 if event.unwanted else self.words.get(event.part, 0.5))
+            if event.unwanted:
+                return max(cost, -0.5)
+            return max(cost, -0.01) if event.article else cost if marked else max(cost, -0.1)
+        return len(event.text.split()) * (-0.2 if event.unwanted else self.word(event, marked))
+
+    def word(self, event: Event, marked: bool) -> float:
+        """The score of a wanted word. What labelled pages have outside their article counts against a word only where its
+        page marks another place as the article: the same ``<div>`` holds the text of pages without such marks."""
+        learned = self.words.get(event.part, 0.5)
+        return learned if marked and not event.article else max(learned, 0.5)
 
 
 def count_labelled(html: str) -> Counter:
@@ -129,18 +139,19 @@ def weights_from(counts: Counter) -> Weights:
 def main_text(html: str | None, weights: Weights) -> str:
     """The text of the best-scoring stretch, references decoded, with single spaces."""
     page = list(events(html or ""))
+    marked = any(e.article and not e.unwanted and e.text and e.text.strip() for e in page)
     best, best_range, total, start = 0.0, (0, 0), 0.0, 0
     for at, event in enumerate(page):
         if total <= 0:
             total, start = 0.0, at
-        total += weights.score(event)
+        total += weights.score(event, marked)
         if total > best:
             best, best_range = total, (start, at + 1)
     kept = []
     for event in page[slice(*best_range)]:
         if event.text is None:
             kept.append("" if event.inline else " ")
-        elif not event.unwanted and weights.words.get(event.part, 0.5) > 0:
+        elif not event.unwanted and weights.word(event, marked) > 0:
             kept.append(unescape(event.text))
     return " ".join("".join(kept).split())
 

@@ -1,5 +1,7 @@
 """Main text of web pages. The pages are made up for the test."""
 
+from collections import Counter
+
 from cadence.llm import pages
 
 PAGE = ("<html><head><title>T</title><style>p</style></head><body><nav><ul><li><a href='/'>Home page of this site</a></li></ul></nav>"
@@ -18,3 +20,12 @@ def test_articles(spark):
     assert [r.text for r in found[20:25]] == ["", "", "", "no tags, 1 < 2", text(" and more")]
     assert found[25].text == text(" long" * 100_000) and all(r.n_chars == len(r.text) for r in found)
     assert pages.extracted(table.limit(0), pages.learned_weights(table.limit(0))).count() == 0
+
+
+def test_pages_without_a_marked_article():
+    stray = "<body>Skip to content<div>Some words of the site that stand in every page</div><article><p>The text.</p></article></body>"
+    weights = pages.weights_from(sum((pages.count_labelled(stray) for _ in range(50)), Counter()))
+    assert pages.main_text(stray, weights) == "The text."
+    assert pages.main_text("<body><nav>Home</nav><p>One more text.</p><p>Its end.</p></body>", weights) == "One more text. Its end."
+    assert pages.main_text("<body><div><p>One more text.</p></div><div><p>Its end.</p></div><footer>Us</footer></body>", weights) == "One more text. Its end."
+    assert pages.main_text("<body><article><div>One more text.</div><div>End.</div></article></body>", weights) == "One more text. End."
