@@ -1,11 +1,11 @@
 """Extract the main text of web pages as the best-scoring stretch of the page.
 
 A page is read as a sequence of words and tags. Words score positive, or negative where they
-stand in a part of the page that rarely is content; tags score negative, hardly at all if they
+stand outside the article of a page that marks it; tags score negative, hardly at all if they
 are common within articles and strongly if they separate the parts of a page. One scan finds
 the contiguous stretch with the highest sum. On pages that do not mark their article, all parts
-but the unwanted ones may hold it. An advert or form in the middle of an article costs
-little, so that the stretch can go on behind it. Scores are log-odds from labelled pages: those
+but the unwanted ones may hold it. An advert or form in the middle of an article costs nothing,
+however long it is, so that the stretch goes on behind it. Scores are log-odds from labelled pages: those
 that mark their article themselves. Parts within the stretch that are not content (adverts,
 forms, reader comments) are left out of the text.
 """
@@ -102,12 +102,12 @@ class Weights:
 
     def score(self, event: Event, marked: bool) -> float:
         """An event's score on a page that marks its article (``marked``) or does not."""
+        if event.unwanted:
+            return 0.0
         if event.text is None:
             cost = self.tags.get(event.key, -2.0 if event.key.lstrip("/").split(".")[0] in PARTS else -0.01)
-            if event.unwanted:
-                return max(cost, -0.5)
             return max(cost, -0.01) if event.article else cost if marked else max(cost, -0.1)
-        return len(event.text.split()) * (-0.2 if event.unwanted else self.word(event, marked))
+        return len(event.text.split()) * self.word(event, marked)
 
     def word(self, event: Event, marked: bool) -> float:
         """The score of a wanted word. What labelled pages have outside their article counts against a word only where its

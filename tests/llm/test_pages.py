@@ -29,3 +29,10 @@ def test_pages_without_a_marked_article():
     assert pages.main_text("<body><nav>Home</nav><p>One more text.</p><p>Its end.</p></body>", weights) == "One more text. Its end."
     assert pages.main_text("<body><div><p>One more text.</p></div><div><p>Its end.</p></div><footer>Us</footer></body>", weights) == "One more text. Its end."
     assert pages.main_text("<body><article><div>One more text.</div><div>End.</div></article></body>", weights) == "One more text. End."
+
+
+def test_articles_go_on_behind_long_unwanted_parts():
+    weights = pages.weights_from(sum((pages.count_labelled(PAGE) for _ in range(50)), Counter()))
+    for part in ("<aside>{}</aside>", "<form><p>{}</p></form>", "<div class='ad'>{}</div>", "<div class='notice'><div>{}</div></div>"):
+        page = f"<body><article><p>One text.</p>{part.format('buy this ' * 1000)}<p>End.</p></article></body>"
+        assert pages.main_text(page, weights) == "One text. End."
