@@ -3,11 +3,13 @@
 An item may differ from a passage by a share of its length. With an error budget of k edits,
 the item is cut into k + 1 pieces; k edits cannot touch them all, so at least one piece
 stands in the passage unchanged. All pieces are looked for at once, and around each hit the
-item is compared with the text by Myers' bit-parallel edit distance.
+item is compared with the text by Myers' bit-parallel edit distance. Short items could be part of
+any prose, so they count only where they stand unchanged as whole lines or sentences.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,12 +23,27 @@ from .graph import row_key, rows_of
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
 
+_STOP = re.compile(r"([.!?]+)(?:\s+|$)|([\u3002\uff01\uff1f]+)\s*")
+
 
 def normal(text: str | None) -> str:
     """Lower case, with runs of white space as one space."""
     return " ".join((text or "").lower().split())
 
 
+def edges(text: str) -> tuple[set[int], set[int]]:
+    """Where lines and sentences of ``text`` start and end in its normal form; a sentence ends before its full stop and behind it."""
+    starts, ends, at = set(), set(), 0
+    for line in filter(None, map(normal, text.splitlines())):
+        starts.add(at)
+        for stop in _STOP.finditer(line):
+            ends |= {at + stop.start(), at + stop.end(stop.lastindex)}
+            starts.add(at + stop.end())
+        ends.add(at + len(line))
+        at += len(line) + 1
+    return starts, ends
+
+
 def budget(length: int, max_error: float) -> int:
     return int(length * max_error)
 
@@ -62,8 +79,9 @@ def nearest(item: str, text: str) -> tuple[int, int]:
 class Finder:
     """Searches texts for a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int | None, str]], max_error: float):
-        self.items = [(key, text, budget(len(text), max_error)) for key, text in items]
+    def __init__(self, items: list[tuple[int | None, str]], max_error: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [(key, text, budget(len(text), max_error) if len(text) >= min_chars else 0) for key, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, errors) in enumerate(self.items):
             for offset, piece in pieces(text, errors):
@@ -76,7 +94,7 @@ class Finder:
 
     def search(self, text: str) -> dict[int, tuple[int, int]]:
         """Item number -> (distance, end in the normal text) of its best passage within budget."""
-        text = normal(text)
+        raw, text, whole = text or "", normal(text), None
         best: dict[int, tuple[int, int]] = {}
         tried: set[tuple[int, int]] = set()
         for last, (length, found) in self.pieces.iter(text):
@@ -86,6 +104,11 @@ class Finder:
                     continue
                 tried.add((n, start))
                 _, item, errors = self.items[n]
+                if len(item) < self.min_chars:
+                    whole = whole or edges(raw)
+                    if start in whole[0] and last + 1 in whole[1]:
+                        best[n] = 0, last + 1
+                    continue
                 low = max(0, start - errors)
                 distance, end = self.nearest(item, text[low:start + len(item) + errors])
                 if distance <= errors and (n not in best or distance < best[n][0]):
@@ -93,11 +116,11 @@ class Finder:
         return best
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, min_chars: int) -> Iterator[list[tuple[int | None, str]]]:
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int | None, str]]]:
     block, size = [], 0
     for key, text in benchmark.select(id_col, text_col).toLocalIterator():
         text = normal(text)
-        if len(text) >= min_chars:
+        if text:
             block.append((key, text))
             size += len(text)
         if size >= BLOCK_CHARS:
@@ -115,7 +138,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     ``distance`` is the smallest number of edits between the item and a passage of the
     document, at most ``max_error`` times the item's length; ``ends_at`` is where that passage
     ends in the lower-cased text with single spaces. Items under ``min_chars`` characters
-    cannot be told from ordinary prose and match nothing, as do null and empty texts.
+    match only lines and sentences (one or several) that equal them. Null and empty texts match nothing.
     Repeated rows on either side are reported each. The benchmark is read in blocks of
     bounded size, each with its own pass over the documents, so its size is not limited.
     """
@@ -124,11 +147,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
         docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_id_col].dataType.simpleString())
     texts = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
     found = spark.createDataFrame([], schema)
-    for block in _blocks(benchmark, item_id_col, item_text_col, min_chars):
+    for block in _blocks(benchmark, item_id_col, item_text_col):
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            finder = Finder(shared.value, max_error)
+            finder = Finder(shared.value, max_error, min_chars)
             for batch in batches:
                 rows = [(key, text_key, finder.items[n][0], distance, end)
                         for key, text_key, text in zip(batch["_id"].astype(object), batch["_text"], batch["text"])

@@ -37,8 +37,8 @@ def test_finds_exact_and_edited_items_only(documents, benchmark):
     texts = [f"before {ITEM} after", ITEM.replace(" ", "\n  "), f"x{edited}y", rewritten, ITEM[:50], None, "", "short item", "word " * 50_000 + ITEM]
     docs = documents(texts)
     found = dc.leaks(docs, benchmark).collect()
-    assert sorted({(r.doc_id, r.item_id, r.distance) for r in found}) == [(0, 1, 0), (1, 1, 0), (2, 1, 2), (8, 1, 0)]
-    assert sorted(r.doc_id for r in dc.without_leaks(docs, benchmark).collect()) == [3, 4, 5, 6, 7]
+    assert sorted({(r.doc_id, r.item_id, r.distance) for r in found}) == [(0, 1, 0), (1, 1, 0), (2, 1, 2), (7, 4, 0), (8, 1, 0)]
+    assert sorted(r.doc_id for r in dc.without_leaks(docs, benchmark).collect()) == [3, 4, 5, 6]
     assert dc.without_leaks(docs, benchmark.limit(0)).count() == len(texts)
     assert dc.leaks(docs.limit(0), benchmark).count() == 0
     assert dc.without_leaks(docs, benchmark).columns == docs.columns
@@ -47,3 +47,10 @@ def test_finds_exact_and_edited_items_only(documents, benchmark):
 def test_blocks_of_items_cover_them_all(documents, benchmark, monkeypatch):
     monkeypatch.setattr(dc, "BLOCK_CHARS", 1)
     assert dc.leaks(documents([ITEM]), benchmark).count() == 2  # the item is listed twice
+
+
+def test_short_items_are_found_as_whole_lines_or_sentences(documents, spark):
+    benchmark = spark.createDataFrame([(1, "What is 7 + 5?"), (2, "9 * 3.5 = 31.5")], "item_id long, text string")
+    texts = ["Sums. what is  7 + 5? Twelve.", "Sums\n9 * 3.5 = 31.5\nmore", "So 9 * 3.5 = 31.5", "9 * 3.5 = 31.55", "Now: 9 * 3.5 = 31.5.", "One!\n\n 9 * 3.5 = 31.5."]
+    found = dc.leaks(documents(texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance, r.ends_at) for r in found) == [(0, 1, 0, 20), (1, 2, 0, 19), (5, 2, 0, 19)]
