@@ -27,3 +27,17 @@ def test_documents(documents):
     assert rows[3].labels == "mit" and rows[3].n_base == 0 and rows[3].score > 0.95 and len(rows[3].spans) == 1
     assert [(r.labels, r.score) for r in rows[4:]] == [("", 0.0)] * 2
     assert license_scan(documents([])).count() == 0
+
+
+def test_warranty_disclaimers_belong_to_their_notices():
+    scanner = Scanner(PHRASES, NOTICES)
+    for label, words in (
+        ("mit", "in no event shall the authors or copyright holders be liable for any claim, damages or other liability"),
+        ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"),
+        ("bsd", "procurement of substitute goods or services; loss of use, data, or profits; or business interruption"),
+        ("isc", "the author disclaims all warranties with regard to this software including all implied warranties"),
+    ):
+        assert scanner.scan(words)[5:7] == (label, 1.0)
+    for label in ("mit", "bsd", "isc"):
+        found = scanner.scan(NOTICES[label][-1])
+        assert found[5:7] == (label, 1.0) and len(found[7]) == 1
