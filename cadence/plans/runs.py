@@ -24,7 +24,7 @@ from ..operators.cohorts import CohortRange
 from ..operators.shop import ShopTables
 from ..functions.calendar import index_to_date, month_to_index
 from . import models as ml
-from .model_table import facts_until
+from .model_table import facts_before
 
 
 def _table(shop: ShopTables, first: str | int, last: str | int) -> DataFrame:
@@ -305,7 +305,7 @@ def monthly_run_replay(shop: ShopTables, out_dir: str, months: tuple[str, ...] =
     graded once that month is over. ``late_users`` bought in the scored window but landed too late to be listed."""
     def one_run(run: int) -> tuple:
         month = index_to_date(run)
-        known = facts_until(shop, dt.datetime.combine(month, dt.time()))
+        known = facts_before(shop, dt.datetime.combine(month, dt.time()))
         table = _table(known, run - 10, run - 3)
         prep = ml.prepare(_part(table, run - 10, run - 4))
         buy, day = ml.in_parallel(lambda: ml.fit_buy(prep, rounds), lambda: ml.fit_day(prep, rounds))

@@ -26,7 +26,9 @@ from ..operators.shop import ShopTables, clean_catalogue, target_catalogue
 from ..sources import tables as src
 from ..sources.ingest import ACTION_RULES, ORDER_RULES, LandingRules, read_landed, split_rows
 from ..sources.submissions import validate_submissions
-from .merge import path_exists, replace_rows
+from ..plans.model_table import model_table, read_model_table, with_bucket
+from ..sources.snapshots import SnapshotTable
+from .merge import is_merged, merge_rows, path_exists
 
 BUCKETS = 64                     # sub-partitions of keyed tables, so a merge rewrites little
 
@@ -90,7 +92,11 @@ def land_orders(spark: SparkSession, landing_dir: str, out_path: str, quarantine
 
 # ---------------------------------------------------------------- first purchase per month
 
-TRUTH_COLUMNS = ["month", "user_id", "o_date", "day", "bucket"]
+TRUTH_SCHEMA = "month date, user_id bigint, o_date date, day int, bucket int"
+
+
+def truth_table(spark: SparkSession, path: str) -> SnapshotTable:
+    return SnapshotTable(spark, path, ["month", "bucket"])
 
 
 def maintain_first_buys(spark: SparkSession, landing_dir: str, sku: DataFrame, truth_path: str, checkpoint_dir: str,
@@ -101,35 +107,35 @@ def maintain_first_buys(spark: SparkSession, landing_dir: str, sku: DataFrame, t
     target = join_dimension(lines, catalogue, "sku_id", "inner", broadcast_ok=small_enough_to_broadcast(catalogue))
     keyed = target.select("user_id", "o_date", F.trunc("o_date", "MM").alias("month"))
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        firsts = batch.groupBy("month", "user_id").agg(F.min("o_date").alias("o_date"))
-        if path_exists(spark, truth_path):  # a late line may come before or after the stored date
-            stored = read_truth(spark, truth_path).join(firsts.select("month", "user_id"), ["month", "user_id"], "left_semi")
-            firsts = (firsts.unionByName(stored.select("month", "user_id", "o_date"))
-                      .groupBy("month", "user_id").agg(F.min("o_date").alias("o_date")))
-        rows = firsts.select("month", "user_id", "o_date", F.dayofmonth("o_date").alias("day"),
-                             F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int").alias("bucket"))
-        replace_rows(rows, truth_path, ["month", "user_id"], ["month", "bucket"], TRUTH_COLUMNS)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table = truth_table(spark, truth_path)
+        if is_merged(table, checkpoint_dir, batch_id):
+            return
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        firsts = batch.groupBy("month", "user_id").agg(F.min("o_date").alias("o_date")).select("*", bucket).checkpoint(eager=True)
+        # A late line may come before or after the stored date.
+        stored = table.read(partitions=table.partition_names(firsts), empty=TRUTH_SCHEMA).join(firsts, ["month", "user_id"], "left_semi")
+        earliest = (firsts.unionByName(stored.drop("day")).groupBy("month", "user_id", "bucket").agg(F.min("o_date").alias("o_date"))
+                    .select("month", "user_id", "o_date", F.dayofmonth("o_date").alias("day"), "bucket"))
+        merge_rows(table, earliest.checkpoint(eager=True), ["month", "user_id"], checkpoint_dir, batch_id)
 
     _run(keyed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir))
     return read_truth(spark, truth_path)
 
 
 def read_truth(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("o_date", T.DateType()),
-                           T.StructField("day", T.IntegerType()), T.StructField("month", T.DateType()),
-                           T.StructField("bucket", T.IntegerType())])
-    return spark.read.schema(schema).parquet(path).select("month", "user_id", "o_date", "day")
+    """First purchases per month over the batches finished so far."""
+    return truth_table(spark, path).read(empty=TRUTH_SCHEMA).drop("bucket")
 
 
-# ---------------------------------------------------------------- daily looks
-
 def read_truth_month(spark: SparkSession, path: str, month: str = "2017-08") -> DataFrame:
     """The target buyers of one month and their first purchase, from the table that ``maintain_first_buys`` keeps."""
     return read_truth(spark, path).where(F.col("month") == F.to_date(F.lit(f"{month}-01"))).select("user_id", "o_date", "day")
 
 
-LOOK_COLUMNS = ["a_date", "cate", "look_rows", "look_times", "lookers"]
+# ---------------------------------------------------------------- daily looks
+
+LOOK_SCHEMA = "a_date date, cate int, look_rows bigint, look_times bigint, lookers bigint"
 
 
 def maintain_daily_looks(spark: SparkSession, landing_dir: str, sku: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -141,7 +147,7 @@ def maintain_daily_looks(spark: SparkSession, landing_dir: str, sku: DataFrame,
     """
     catalogue = clean_catalogue(sku).select("sku_id", "cate")
     broadcast_ok = small_enough_to_broadcast(catalogue)
-    looks_path, daily_path = f"{out_dir}/looks", f"{out_dir}/daily"
+    looks_path, daily = f"{out_dir}/looks", SnapshotTable(spark, f"{out_dir}/daily", ["a_date"])
     looks = read_stream(spark, landing_dir, "user_action", max_files).where(F.col("a_type") == 1) \
         .select("user_id", "sku_id", "a_date", "a_num", F.trunc("a_date", "MM").alias("a_month"))
 
@@ -153,13 +159,12 @@ def maintain_daily_looks(spark: SparkSession, landing_dir: str, sku: DataFrame,
             .parquet(looks_path).join(F.broadcast(days), ["a_month", "a_date"], "left_semi")  # one row per calendar day
         with_cate = join_dimension(landed.select("user_id", "sku_id", "a_date", "a_num"), catalogue, "sku_id", "left",
                                    broadcast_ok=broadcast_ok)
-        daily = with_cate.groupBy("a_date", "cate").agg(
+        counted = with_cate.groupBy("a_date", "cate").agg(
             F.count(F.lit(1)).alias("look_rows"), F.sum("a_num").alias("look_times"), F.countDistinct("user_id").alias("lookers"))
-        replace_rows(daily, daily_path, ["a_date", "cate"], ["a_date"], LOOK_COLUMNS)
+        merge_rows(daily, counted.checkpoint(eager=True), ["a_date", "cate"], checkpoint_dir, batch_id)
 
     _run(looks.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint_dir))
-    return spark.read.schema("cate int, look_rows bigint, look_times bigint, lookers bigint, a_date date") \
-        .parquet(daily_path).select(*LOOK_COLUMNS)
+    return daily.read(empty=LOOK_SCHEMA)
 
 
 # ---------------------------------------------------------------- model table from streams
@@ -204,7 +209,11 @@ def maintain_model_table(spark: SparkSession, order_landing: str, action_landing
     stream = _fact_union(read_stream(spark, order_landing, "user_order", max_files),
                          read_stream(spark, action_landing, "user_action", max_files))
 
+    table = model_table(spark, table_path)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if is_merged(table, checkpoint_dir, batch_id):
+            return
         # 1. land the batch's rows under its own id: a replay rewrites the same folder.
         (batch.withColumn("bucket", _user_bucket()).withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -219,29 +228,25 @@ def maintain_model_table(spark: SparkSession, order_landing: str, action_landing
         # 3. recompute those users from everything landed, keep the touched keys.
         who = keys.select("user_id").distinct().withColumn("bucket", _user_bucket())
         narrowed = _landed_shop(spark, facts_path, sku, users, who)
-        fresh = training_set(narrowed, cohorts).join(keys, ["cohort", "user_id"], "left_semi")
-        gone = keys.join(fresh.select("cohort", "user_id"), ["cohort", "user_id"], "left_anti")
-        replace_rows(fresh, table_path, ["cohort", "user_id"], ["cohort"], TABLE_COLUMNS, deleted_keys=gone)
+        fresh = with_bucket(training_set(narrowed, cohorts).join(keys, ["cohort", "user_id"], "left_semi").select(*TABLE_COLUMNS))
+        fresh = fresh.checkpoint(eager=True)
+        gone = with_bucket(keys.join(fresh, ["cohort", "user_id"], "left_anti"))
+        merge_rows(table, fresh, ["cohort", "user_id"], checkpoint_dir, batch_id, deleted_keys=gone)
 
     _run(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir))
-    return read_model_table_rows(spark, table_path, cohorts)
-
-
-def read_model_table_rows(spark: SparkSession, path: str, cohorts: CohortRange) -> DataFrame:
-    return spark.read.parquet(path).select(*TABLE_COLUMNS).where(
-        F.col("user_id").isNotNull() & F.col("cohort").between(cohorts.begin, cohorts.end))
+    return read_model_table(spark, table_path).where(F.col("cohort").between(cohorts.begin, cohorts.end))
 
 
 # ---------------------------------------------------------------- grading uploads as they stream
 
-SCORE_COLUMNS = ["sub_id", "s1", "s2", "s", "n_list", "n_hit", "bucket"]
-REJECT_COLUMNS = ["sub_id", "line_no", "raw_user_id", "raw_pred_date", "reason", "bucket"]
+SCORE_SCHEMA = "sub_id bigint, s1 double, s2 double, s double, n_list bigint, n_hit bigint, bucket int"
 
 
 def grade_upload_stream(spark: SparkSession, landing_dir: str, shop: ShopTables, out_dir: str, checkpoint_dir: str,
                         month: str = "2017-08", max_files: int | None = None) -> DataFrame:
     """Keep each upload's grade (and its rejected lines) current as its lines arrive."""
-    lines_path, scores_path, rejects_path = f"{out_dir}/lines", f"{out_dir}/scores", f"{out_dir}/rejected"
+    lines_path = f"{out_dir}/lines"
+    scores, rejects = (SnapshotTable(spark, f"{out_dir}/{name}", ["bucket"]) for name in ("scores", "rejected"))
     stream = read_stream(spark, landing_dir, "submissions", max_files)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -253,10 +258,8 @@ def grade_upload_stream(spark: SparkSession, landing_dir: str, shop: ShopTables,
         kept, rejected = validate_submissions(lines)
         bucket = F.pmod(F.xxhash64("sub_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
         graded = score_submissions(shop, kept, uploads=touched, month=month).select("*", bucket)
-        replace_rows(graded, scores_path, ["sub_id"], ["bucket"], SCORE_COLUMNS)
-        replace_rows(rejected.select("*", bucket), rejects_path, ["sub_id", "line_no"], ["bucket"], REJECT_COLUMNS)
+        merge_rows(rejects, rejected.select("*", bucket).checkpoint(eager=True), ["sub_id", "line_no"], checkpoint_dir, batch_id)
+        merge_rows(scores, graded.checkpoint(eager=True), ["sub_id"], checkpoint_dir, batch_id)
 
     _run(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir))
-    return spark.read.schema("sub_id bigint, s1 double, s2 double, s double, n_list bigint, n_hit bigint, bucket int") \
-        .parquet(scores_path).select("sub_id", "s1", "s2", "s", "n_list", "n_hit")
-
+    return scores.read(empty=SCORE_SCHEMA).select("sub_id", "s1", "s2", "s", "n_list", "n_hit")

@@ -1,10 +1,8 @@
-"""Replacing rows by key in a partitioned Parquet table, for micro-batch sinks.
+"""Replacing rows by key in a stored table, for micro-batch sinks.
 
-A micro-batch carries the current value of some keys. Only the partitions those keys
-live in are rewritten: existing rows of those partitions minus the batch's keys, plus
-the batch rows, written with dynamic partition overwrite. Replaying a batch writes
-the same partitions with the same content, so the sink is idempotent. The merged rows
-are checkpointed first because the write replaces files the merge reads.
+A micro-batch carries the current value of some keys. Only the partitions those keys live in are
+written anew: their rows without the batch's keys, plus the batch's rows. The new version of the
+table says which batch it holds, so a batch that is run again after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +10,8 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from ..sources.snapshots import SnapshotTable
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -21,39 +20,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def is_merged(table: SnapshotTable, query: str, batch_id: int) -> bool:
+    """Whether the table holds batch ``batch_id`` of the streaming query with the checkpoint folder ``query``."""
+    version = table.version()
+    return version is not None and version.properties.get("query") == query and version.properties["batch"] >= batch_id
 
 
-def replace_rows(batch: DataFrame, path: str, keys: list[str], partition_cols: list[str],
-                 schema_columns: list[str], deleted_keys: DataFrame | None = None) -> None:
-    """Upsert ``batch`` (and delete ``deleted_keys``) into the table at ``path`` by ``keys``.
+def merge_rows(table: SnapshotTable, rows: DataFrame, keys: list[str], query: str, batch_id: int,
+               deleted_keys: DataFrame | None = None) -> None:
+    """Put ``rows`` in the place of those with the same ``keys``, and take ``deleted_keys`` out of the table.
 
-    Where rows can be deleted, each partition they are deleted from gets a marker row whose
-    other columns are null, so that a partition left without rows is replaced too. Readers of
-    such a table leave out rows without a key.
+    ``deleted_keys`` has the partition columns too. Both are read several times, so they should have been checkpointed.
     """
-    spark = batch.sparkSession
-    rows = batch.select(*schema_columns)
-    if path_exists(spark, path):
-        existing = spark.read.schema(rows.schema).parquet(path).select(*schema_columns)
-        touched = rows.select(*partition_cols)
-        gone = None
-        if deleted_keys is not None:
-            gone = deleted_keys.select(*keys)
-            touched = touched.unionByName(deleted_keys.select(*partition_cols))
-        touched = touched.distinct()
-        in_touched = existing.join(touched, _null_safe_on(existing, touched, partition_cols), "left_semi")
-        batch_keys = rows.select(*keys)
-        if gone is not None:
-            batch_keys = batch_keys.unionByName(gone)
-        kept = in_touched.join(batch_keys, _null_safe_on(in_touched, batch_keys, keys), "left_anti")
-        merged = kept.unionByName(rows)
-        if deleted_keys is not None:
-            merged = merged.where(F.col(keys[-1]).isNotNull()).unionByName(
-                deleted_keys.select(*partition_cols).distinct(), allowMissingColumns=True)
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = rows
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    if is_merged(table, query, batch_id):
+        return
+    gone = rows.select(*keys) if deleted_keys is None else rows.select(*keys).union(deleted_keys.select(*keys))
+    where = rows.select(*table.partition_cols)
+    touched = table.partition_names(where if deleted_keys is None else where.union(deleted_keys.select(*table.partition_cols)))
+    stored = table.read(partitions=touched, empty=rows.schema)
+    same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(gone[k]) for k in keys])
+    table.publish(stored.join(gone, same, "left_anti").unionByName(rows), touched, query=query, batch=batch_id)
