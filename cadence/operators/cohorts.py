@@ -14,8 +14,9 @@ size is fixed by the cohort range.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import index_to_date, month_index, month_of_year, month_to_index
@@ -77,6 +78,40 @@ def month_only_bridge_join(facts: DataFrame, date_col: str, cohorts: CohortRange
     return facts.withColumn("_moy", F.month(date_col)).join(F.broadcast(bridge), "_moy").drop("_moy")
 
 
+def count_distinct_in_windows(facts: DataFrame, ids: list[str], date_col: str, cohorts: CohortRange, calendar: str = "year_month") -> DataFrame:
+    """``cohort, user_id`` and, for each of ``ids``, how many different values a user's facts have in the window (``<id>_window``) and in
+    its last month (``<id>_last``).
+
+    A value's months are bits of one number, so that facts are neither copied to cohorts nor, as
+    for several distinct counts in one aggregate, once per count: each fact gives one narrow row per
+    id, and these are combined before anything is shuffled.
+    """
+    most = 60 if calendar == "year_month" else 12 * len(cohorts.cohorts)  # months that one number holds
+    if len(cohorts.cohorts) > most - WINDOW_MONTHS:
+        middle = cohorts.begin + most - WINDOW_MONTHS
+        return reduce(DataFrame.union, (count_distinct_in_windows(facts, ids, date_col, part, calendar)
+                                        for part in (CohortRange(cohorts.begin, middle - 1), CohortRange(middle, cohorts.end))))
+    if calendar == "year_month":
+        facts, month = facts.where(_between_months(date_col, cohorts.begin, cohorts.end + WINDOW_MONTHS - 1)), month_index(date_col) - cohorts.begin
+    else:
+        month = F.month(date_col) - 1
+
+    def bits(cohort: int, offsets: range) -> Column:
+        return F.lit(sum(1 << (cohort + k - cohorts.begin if calendar == "year_month" else (cohort + k - 1) % 12) for k in offsets)).cast("long")
+
+    values = F.explode(F.array(*[F.struct(F.lit(n).alias("kind"), F.col(c).cast("long").alias("id")) for n, c in enumerate(ids)])).alias("v")
+    months = (facts.select("user_id", F.call_function("shiftleft", F.lit(1).cast("long"), month).alias("bit"), values).where("v.id is not null")
+              .groupBy("user_id", "v.kind", "v.id").agg(F.bit_or("bit").alias("months")))
+    parts = {"window": range(WINDOW_MONTHS), "last": range(WINDOW_MONTHS - 1, WINDOW_MONTHS)}
+    counts = {f"{c}_{part}": (n, offsets) for n, c in enumerate(ids) for part, offsets in parts.items()}
+    per_user = months.groupBy("user_id").agg(*[
+        F.count_if((F.col("kind") == n) & (F.col("months").bitwiseAND(bits(cohort, offsets)) != 0)).alias(f"{name}{cohort}")
+        for cohort in cohorts.cohorts for name, (n, offsets) in counts.items()])
+    rows = F.array(*[F.struct(F.lit(cohort).alias("cohort"), *[F.col(f"{name}{cohort}").alias(name) for name in counts]) for cohort in cohorts.cohorts])
+    return per_user.select("user_id", F.explode(rows).alias("r")).select("r.cohort", "user_id", *[f"r.{name}" for name in counts]) \
+        .where(F.greatest(*[F.lit(0), *[F.col(f"{c}_window") for c in ids]]) > 0)
+
+
 def assign_label_cohort(facts: DataFrame, date_col: str, cohorts: CohortRange, calendar: str = "year_month") -> DataFrame:
     """Fact rows of a label month, keyed by the cohort that predicts it (c = month - 3)."""
     if calendar == "year_month":

@@ -1,23 +1,24 @@
 """Per (cohort, user) features of the three-month window.
 
-All order and last-month features come from one aggregate over the exploded window
-lines; all browse features from one aggregate over the exploded browse rows. Both
+All order and last-month features but the counts of orders and skus come from one aggregate over
+the exploded window lines; all browse features from one over the exploded browse rows. Both
 aggregates combine map-side before the shuffle, so a heavy account costs one partial
 row per task rather than a hot reducer. Exact medians use Spark's ``percentile``,
 whose buffer is a value -> count map: per user it grows with the distinct prices
 bought, not with the number of lines, and partial maps merge across tasks.
-Counts of months and look days use ``collect_set`` because they are bounded
-(at most 3 months, at most 92 days); order and sku counts are true distinct counts.
+Counts of months use ``collect_set`` because they are bounded, those of look days a bit per day; order and sku counts are true distinct counts, made apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_index, month_start
 from .cohorts import (DEFAULT_COHORTS, WINDOW_MONTHS, CohortRange, assign_window_and_label_cohorts,
-                      assign_window_cohorts)
+                      assign_window_cohorts, count_distinct_in_windows)
 from .shop import ShopTables, collapse_profiles, target_actions, target_orders
 
 ORDER_FEATURES = ["distance_day", "distance_month", "different_months_num", "sep_ave_day", "purchase_times",
@@ -47,14 +48,20 @@ def window_users(lines: DataFrame) -> DataFrame:
     return lines.select("cohort", "user_id").distinct()
 
 
-def order_and_lm_features(lines: DataFrame, with_label: bool = False) -> DataFrame:
-    """One aggregate for the 11 order features and the 8 last-month features.
+def order_and_lm_features(shop: ShopTables, cohorts: CohortRange = DEFAULT_COHORTS, calendar: str = "year_month",
+                          with_label: bool = False) -> DataFrame:
+    """The 11 order features and the 8 last-month features.
 
     Last-month columns are null for users without a line in month c+2. With
     ``with_label`` the lines also carry label-month rows (``offset`` 3): they feed only
     ``_label_first`` (earliest label-month date) and users with no window line drop out,
     so features and labels come from a single pass over the order lines.
     """
+    if with_label:
+        lines = assign_window_and_label_cohorts(target_orders(shop), "o_date", cohorts, calendar)
+    else:
+        lines = window_orders(shop, cohorts, calendar)
+    counts = count_distinct_in_windows(target_orders(shop), ["o_id", "sku_id"], "o_date", cohorts, calendar)
     first_day = month_start("cohort")
     label_day = month_start(F.col("cohort") + WINDOW_MONTHS)
     last = F.col("is_last") == 1
@@ -70,7 +77,6 @@ def order_and_lm_features(lines: DataFrame, with_label: bool = False) -> DataFra
         F.max(w("o_date")).alias("_last_date"),
         F.collect_set(w(month_index("o_date"))).alias("_months"),
         F.avg(w(F.datediff("o_date", first_day))).alias("_sep"),
-        F.count_distinct(w("o_id")).alias("purchase_times"),
         F.sum(w("o_sku_num")).alias("total_purchases"),
         F.avg(w("price")).alias("o_mean_price"),
         F.median(w("price")).alias("o_median_price"),
@@ -78,9 +84,7 @@ def order_and_lm_features(lines: DataFrame, with_label: bool = False) -> DataFra
         F.min(w("price")).alias("o_min_price"),
         F.max(w("o_area")).alias("o_area"),
         F.max(F.when(last, F.lit(1))).alias("lm_is_buy"),
-        F.count_distinct(lm("o_id")).alias("_lm_orders"),
         F.sum(lm("o_sku_num")).alias("lm_sku_total_num"),
-        F.count_distinct(lm("sku_id")).alias("_lm_skus"),
         F.avg(lm("price")).alias("lm_o_mean_price"),
         F.median(lm("price")).alias("lm_o_median_price"),
         F.max(lm("price")).alias("lm_o_max_price"),
@@ -91,6 +95,7 @@ def order_and_lm_features(lines: DataFrame, with_label: bool = False) -> DataFra
     agg = lines.groupBy("cohort", "user_id").agg(*aggs)
     if with_label:
         agg = agg.where(F.col("_last_date").isNotNull())
+    agg = agg.join(counts, ["cohort", "user_id"], "left")
     has_lm = F.col("lm_is_buy") == 1
     return agg.select(
         "cohort", "user_id",
@@ -98,24 +103,24 @@ def order_and_lm_features(lines: DataFrame, with_label: bool = False) -> DataFra
         F.pmod(F.month(label_day) - F.month("_last_date"), F.lit(12)).cast("int").alias("distance_month"),
         F.size("_months").cast("long").alias("different_months_num"),
         F.col("_sep").cast("int").alias("sep_ave_day"),
-        "purchase_times", "total_purchases",
+        F.coalesce("o_id_window", F.lit(0)).alias("purchase_times"), "total_purchases",
         "o_mean_price", "o_median_price", "o_max_price", "o_min_price", "o_area",
         F.col("lm_is_buy").cast("int").alias("lm_is_buy"),
-        F.when(has_lm, F.col("_lm_orders")).alias("lm_order_times"),
+        F.when(has_lm, F.coalesce("o_id_last", F.lit(0))).alias("lm_order_times"),
         "lm_sku_total_num",
-        F.when(has_lm, F.col("_lm_skus")).alias("lm_sku_id_num"),
+        F.when(has_lm, F.coalesce("sku_id_last", F.lit(0))).alias("lm_sku_id_num"),
         "lm_o_mean_price", "lm_o_median_price", "lm_o_max_price", "lm_o_min_price",
         *([F.col("_label_first")] if with_label else []),
     )
 
 
-def order_features(lines: DataFrame) -> DataFrame:
-    return order_and_lm_features(lines).select("cohort", "user_id", *ORDER_FEATURES)
+def order_features(shop: ShopTables, cohorts: CohortRange = DEFAULT_COHORTS) -> DataFrame:
+    return order_and_lm_features(shop, cohorts).select("cohort", "user_id", *ORDER_FEATURES)
 
 
-def lm_features(lines: DataFrame) -> DataFrame:
+def lm_features(shop: ShopTables, cohorts: CohortRange = DEFAULT_COHORTS) -> DataFrame:
     """Rows only for users with a line in month c+2."""
-    return order_and_lm_features(lines).where(F.col("lm_is_buy") == 1).select("cohort", "user_id", *LM_FEATURES)
+    return order_and_lm_features(shop, cohorts).where(F.col("lm_is_buy") == 1).select("cohort", "user_id", *LM_FEATURES)
 
 
 def lm_features_direct(lines: DataFrame) -> DataFrame:
@@ -133,14 +138,29 @@ def lm_features_direct(lines: DataFrame) -> DataFrame:
     )
 
 
-def action_features(rows: DataFrame) -> DataFrame:
+def _look_days(look: Column, calendar: str) -> tuple[list[Column], Column]:
+    """What to aggregate for the number of different look days, and that number.
+
+    A window of three consecutive months needs one number per month, with a bit per day. Under the
+    month-of-year calendar a window can hold many years, and the days themselves are gathered.
+    """
+    if calendar != "year_month":
+        return [F.collect_set(F.when(look, F.col("a_date"))).alias("_look_dates")], F.size("_look_dates")
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth("a_date") - 1)
+    month = month_index("a_date") - F.col("cohort")
+    masks = [F.bit_or(F.when(look & (month == k), day)).alias(f"_look_days{k}") for k in range(WINDOW_MONTHS)]
+    return masks, reduce(Column.__add__, [F.coalesce(F.bit_count(f"_look_days{k}"), F.lit(0)) for k in range(WINDOW_MONTHS)])
+
+
+def action_features(rows: DataFrame, calendar: str = "year_month") -> DataFrame:
     """Look and attention features; the four look features are null without a look row."""
     first_day = month_start("cohort")
     label_day = month_start(F.col("cohort") + WINDOW_MONTHS)
     look = F.col("a_type") == 1
+    gathered, look_days = _look_days(look, calendar)
     agg = rows.groupBy("cohort", "user_id").agg(
         F.count(F.when(look, F.lit(1))).alias("_looks"),
-        F.collect_set(F.when(look, F.col("a_date"))).alias("_look_dates"),
+        *gathered,
         F.sum(F.when(look, F.col("a_num"))).alias("look_total_times"),
         F.avg(F.when(look, F.datediff("a_date", first_day))).alias("_look_sep"),
         F.max(F.when(look, F.col("a_date"))).alias("_last_look"),
@@ -149,7 +169,7 @@ def action_features(rows: DataFrame) -> DataFrame:
     has_look = F.col("_looks") > 0
     return agg.select(
         "cohort", "user_id",
-        F.when(has_look, F.size("_look_dates").cast("long")).alias("look_days"),
+        F.when(has_look, look_days.cast("long")).alias("look_days"),
         "look_total_times",
         F.col("_look_sep").cast("int").alias("seq_look_ave_day"),
         F.datediff(label_day, "_last_look").alias("last_look_days"),
@@ -172,12 +192,8 @@ def cohort_features(shop: ShopTables, cohorts: CohortRange = DEFAULT_COHORTS, ca
     last, on the already-reduced rows. With ``with_label`` the order lines are exploded
     to label months too and ``_label_first`` (earliest label-month date) is kept.
     """
-    if with_label:
-        rows = assign_window_and_label_cohorts(target_orders(shop), "o_date", cohorts, calendar)
-        orders = order_and_lm_features(rows, with_label=True)
-    else:
-        orders = order_and_lm_features(window_orders(shop, cohorts, calendar))
-    actions = action_features(window_actions(shop, cohorts, calendar))
+    orders = order_and_lm_features(shop, cohorts, calendar, with_label)
+    actions = action_features(window_actions(shop, cohorts, calendar), calendar)
     joined = orders.join(actions, ["cohort", "user_id"], "left")
     with_profile = joined.join(collapse_profiles(shop.users), "user_id", "left")
     return with_profile.select("cohort", "user_id", *FEATURES, *(["_label_first"] if with_label else []))

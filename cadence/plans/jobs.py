@@ -103,7 +103,7 @@ def window_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recency, frequency, quantity, price and area features of each window buyer."""
-    return fe.order_features(fe.window_orders(_shop(spark, base_dir)))
+    return fe.order_features(_shop(spark, base_dir))
 
 
 def lm_features(spark: SparkSession, base_dir: str) -> DataFrame:
