@@ -9,8 +9,8 @@ Training rows are hash-partitioned on (cohort, user_id), sorted and checkpointed
 fitting: the fit reads the same rows in the same places every time (same seed, same
 model) and the many passes of boosting never recompute the feature build.
 
-Early stopping: trees of a boosted model do not depend on the round cap, so one fit
-with a generous cap, ``evaluateEachIteration`` on the validation rows and a refit at
+Early stopping: trees of a boosted model do not depend on later ones, so one fit
+with a generous cap, ``evaluateEachIteration`` on the validation rows and a cut at
 the best round reproduce "stop after ``patience`` rounds without improvement".
 """
 
@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.features import FEATURES
+from .ensembles import Boosted, cut, penalised, score
 
 T = TypeVar("T")
 
@@ -132,9 +133,13 @@ class Prepared:
 def prepare(train: DataFrame, levels_from: DataFrame | None = None, buyers_only: bool = False) -> Prepared:
     pipeline = fit_feature_pipeline(levels_from if levels_from is not None else train)
     rows = train.where(F.col("buy") == 1) if buyers_only else train
-    rows = with_buy_weight(assemble(pipeline, rows).withColumn("buy", F.col("buy").cast("double"))
-                           .withColumn("day", F.col("day").cast("double")))
-    return Prepared(pipeline, frozen(rows.select("cohort", "user_id", "features", "buy", "day", "w")))
+    return Prepared(pipeline, fitting_rows(assemble(pipeline, rows)))
+
+
+def fitting_rows(assembled: DataFrame) -> DataFrame:
+    """Frozen rows with what the models read: the vector, both labels as doubles, and the weight."""
+    rows = with_buy_weight(assembled.withColumn("buy", F.col("buy").cast("double")).withColumn("day", F.col("day").cast("double")))
+    return frozen(rows.select("cohort", "user_id", "features", "buy", "day", "w"))
 
 
 def fit_buy(prep: Prepared, rounds: int = ROUNDS, **settings) -> GBTClassificationModel:
@@ -145,24 +150,34 @@ def fit_day(prep: Prepared, rounds: int = ROUNDS, leaf_share: float = DAY_LEAF_S
     return day_regressor(rounds, prep.max_bins, leaf_share, **settings).fit(prep.rows)
 
 
-def buyer_settings(train: DataFrame, shares: tuple[float, ...] = (0.1, 0.2, 0.3), folds: int = 3, cap: int = 60) -> tuple[int, float]:
-    """Rounds and leaf share of a day model on buyers only, which are few: those with the
-    smallest squared error on buyers left out, over folds drawn by a hash of the row key."""
+#: Penalties on leaf values that the day model of buyers chooses from.
+PENALTIES = (10.0, 100.0, 1000.0, 10000.0)
+
+
+def fit_day_of_buyers(train: DataFrame, rounds: int = ROUNDS, penalties: tuple[float, ...] = PENALTIES, folds: int = 3) -> tuple[PipelineModel, PipelineModel, float]:
+    """A day model on the buyers among ``train`` only, its feature pipeline, and the penalty on its leaf values.
+
+    Buyers are few, so leaves hold single ones of them. The penalty is the one with the smallest
+    squared error on buyers left out, over folds drawn by a hash of the row key.
+    """
     buyers = train.where(F.col("buy") == 1).withColumn("_fold", F.pmod(F.xxhash64("cohort", "user_id"), F.lit(folds))).checkpoint(eager=True)
 
-    def losses(fold: int) -> list[list[float]]:
-        held = buyers.where(F.col("_fold") == fold)
-        prep = prepare(buyers.where(F.col("_fold") != fold), levels_from=train)
-        if held.isEmpty() or prep.rows.isEmpty():
-            return []
-        seen = prep.apply(held).withColumn("day", F.col("day").cast("double")).checkpoint(eager=True)
-        return in_parallel(*[(lambda share=share: fit_day(prep, cap, share).evaluateEachIteration(seen, "squared")) for share in shares])
+    def trees(rows: DataFrame) -> tuple[Prepared, GBTRegressionModel | None]:
+        prep = prepare(rows, levels_from=train)
+        return prep, None if prep.rows.isEmpty() else fit_day(prep, rounds, leaf_share=0.0)
+
+    whole, *parts = in_parallel(lambda: trees(buyers), *[(lambda f=f: trees(buyers.where(F.col("_fold") != f))) for f in range(folds)])
 
-    found = [x for x in in_parallel(*[(lambda f=f: losses(f)) for f in range(folds)]) if x]
-    if not found:
-        return cap, DAY_LEAF_SHARE
-    _, rounds, share = min((sum(fold[k][r] for fold in found), r + 1, share) for k, share in enumerate(shares) for r in range(cap))
-    return rounds, share
+    def error(fold: int, penalty: float) -> float:
+        prep, model = parts[fold]
+        held = prep.apply(buyers.where(F.col("_fold") == fold)).withColumn("day", F.col("day").cast("double"))
+        if model is None or held.isEmpty():
+            return 0.0
+        return score(penalised(model, prep.rows, penalty), held, "_day").agg(F.sum((F.col("_day") - F.col("day")) ** 2)).first()[0]
+
+    errors = in_parallel(*[(lambda f=f, p=p: error(f, p)) for p in penalties for f in range(folds)])
+    _, penalty = min((sum(errors[n * folds:(n + 1) * folds]), p) for n, p in enumerate(penalties))
+    return penalised(whole[1], whole[0].rows, penalty), whole[0].pipeline, penalty
 
 
 def predict_buy(model: GBTClassificationModel, assembled: DataFrame, out: str = "preds") -> DataFrame:
@@ -188,29 +203,26 @@ def stop_early(losses: list[float], patience: int) -> tuple[int, int | None]:
     return best + 1, None
 
 
-def early_stopping(prep: Prepared, valid: DataFrame, kind: str, patience: int = PATIENCE,
-                   max_rounds: int = MAX_ROUNDS, first_cap: int = ROUNDS) -> tuple[list[float], int]:
-    """Validation loss per round up to the stopping round, and the best round.
-
-    ``kind`` is "buy" (log loss of the weighted purchase model) or "day" (squared error).
-    """
-    assembled = prep.apply(valid)
-    assembled = with_buy_weight(assembled.withColumn("buy", F.col("buy").cast("double"))
-                                .withColumn("day", F.col("day").cast("double"))).checkpoint(eager=True)
+def stopped_early(fit: Callable[[int], Boosted], held: DataFrame, patience: int = PATIENCE, max_rounds: int = MAX_ROUNDS,
+                  first_cap: int = ROUNDS) -> tuple[list[float], int, Boosted]:
+    """Loss on the ``held`` rows per round up to the stopping round, the best round, and the model of that many rounds."""
     cap = min(first_cap, max_rounds)
     while True:
-        if kind == "buy":
-            losses = fit_buy(prep, cap).evaluateEachIteration(assembled)
-        else:
-            losses = fit_day(prep, cap).evaluateEachIteration(assembled, "squared")
+        model = fit(cap)
+        losses = model.evaluateEachIteration(held, "squared") if isinstance(model, GBTRegressionModel) else model.evaluateEachIteration(held)
         best, last = stop_early(losses, patience)
-        if last is not None:
-            return losses[:last], best
-        if cap >= max_rounds:
-            return losses[:cap], best
+        if last is not None or cap >= max_rounds:
+            return losses[:last or cap], best, cut(model, best)
         cap = min(max_rounds, max(cap * 2, best + patience))
 
 
+def early_stopping(prep: Prepared, valid: DataFrame, kind: str, patience: int = PATIENCE,
+                   max_rounds: int = MAX_ROUNDS, first_cap: int = ROUNDS) -> tuple[list[float], int, Boosted]:
+    """``stopped_early`` for the "buy" model (log loss, weighted) or the "day" model (squared error)."""
+    fit = fit_buy if kind == "buy" else fit_day
+    return stopped_early(lambda rounds: fit(prep, rounds), fitting_rows(prep.apply(valid)), patience, max_rounds, first_cap)
+
+
 def feature_importances(model) -> list[tuple[str, float]]:
     vec = model.featureImportances
     return [(name, float(vec[i])) for i, name in enumerate(VECTOR_COLUMNS)]

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +21,10 @@ from ..operators import ranking as rk
 from ..operators.cohorts import CohortRange
 from ..operators.shop import ShopTables
 from ..functions.calendar import index_to_date, month_to_index
+from . import ensembles as en
 from . import models as ml
 from .model_table import facts_before
+from .stacking import StackedClassifier, StackedModel, mean_score, out_of_fold
 
 
 def _table(shop: ShopTables, first: str | int, last: str | int) -> DataFrame:
@@ -55,13 +55,17 @@ def train_day_regressor(shop: ShopTables, model_path: str | None = None, rounds:
     buyers only); predicted day for every valid row of cohort 2017-04."""
     table = _table(shop, "2016-11", "2017-04")
     train = _part(table, "2016-11", "2017-03")
-    prep = ml.prepare(train, levels_from=train, buyers_only=buyers_only)
-    model = ml.fit_day(prep, *ml.buyer_settings(train, cap=min(rounds, 60))) if buyers_only else ml.fit_day(prep, rounds)
+    valid = _part(table, "2017-04", "2017-04")
+    if buyers_only:
+        model, pipeline, _ = ml.fit_day_of_buyers(train, rounds)
+        scored = en.score(model, ml.assemble(pipeline, valid), "pred_day").select("cohort", "user_id", "buy", "day", "pred_day")
+    else:
+        prep = ml.prepare(train)
+        model = ml.fit_day(prep, rounds)
+        scored = ml.predict_day(model, prep.apply(valid)).select("cohort", "user_id", "day", "pred_day")
     if model_path:
         ml.save(model, model_path)
-    valid = prep.apply(_part(table, "2017-04", "2017-04"))
-    cols = ["cohort", "user_id", "buy", "day", "pred_day"] if buyers_only else ["cohort", "user_id", "day", "pred_day"]
-    return ml.predict_day(model, valid).select(*cols)
+    return scored
 
 
 def best_iteration(shop: ShopTables, kind: str, model_path: str | None = None,
@@ -71,9 +75,9 @@ def best_iteration(shop: ShopTables, kind: str, model_path: str | None = None,
     table = _table(shop, "2016-11", "2017-04")
     train = _part(table, "2016-11", "2017-03")
     prep = ml.prepare(train)
-    losses, best = ml.early_stopping(prep, _part(table, "2017-04", "2017-04"), kind, patience, max_rounds)
+    losses, best, model = ml.early_stopping(prep, _part(table, "2017-04", "2017-04"), kind, patience, max_rounds)
     if model_path:
-        ml.save(ml.fit_buy(prep, best) if kind == "buy" else ml.fit_day(prep, best), model_path)
+        ml.save(model, model_path)
     name = "loss" if kind == "buy" else "mse"
     rows = [(i + 1, float(v), 1 if i + 1 == best else 0) for i, v in enumerate(losses)]
     return spark.createDataFrame(rows, f"round int, {name} double, best int")
@@ -135,89 +139,41 @@ def oof_scores(shop: ShopTables, side_path: str | None = None, k: int = fo.K_FOL
     """Out-of-fold purchase scores of the fitting rows and the mean fold score of score rows."""
     table = _table(shop, "2016-11", "2017-06")
     fit_rows = _part(table, "2016-11", "2017-05")
-    score_rows = _part(table, "2017-06", "2017-06")
-    folds = fo.stratified_folds(fit_rows, k).select("cohort", "user_id", "fold")
-    with_fold = fit_rows.join(folds, ["cohort", "user_id"]).checkpoint(eager=True)
-    def one_fold(f: int):
-        prep = ml.prepare(with_fold.where(F.col("fold") != f), levels_from=fit_rows)
-        model = ml.fit_buy(prep, rounds)
-        held = ml.predict_buy(model, prep.apply(with_fold.where(F.col("fold") == f)), "oof")
-        side = ml.predict_buy(model, prep.apply(score_rows), "p").select("cohort", "user_id", "p")
-        return held.select("cohort", "user_id", "fold", "buy", "oof"), side
-
-    results = ml.in_parallel(*[(lambda f=f: one_fold(f)) for f in range(k)])
-    oof_parts = [r[0] for r in results]
-    side_parts = [r[1] for r in results]
-    oof = _union(oof_parts).checkpoint(eager=True)
-    side = _union(side_parts).groupBy("cohort", "user_id").agg(F.avg("p").alias("oof"))
-    side = side.checkpoint(eager=True)
+    pipeline = ml.fit_feature_pipeline(fit_rows)
+    oof, models = out_of_fold(fit_rows, pipeline, k, rounds)
+    side = mean_score(models, ml.assemble(pipeline, _part(table, "2017-06", "2017-06")), "oof").select("cohort", "user_id", "oof")
     if side_path:
         side.write.mode("overwrite").parquet(side_path)
     return oof, side
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def bagged_scores(shop: ShopTables, bags: int = fo.BAGS, rounds_cap: int = ml.MAX_ROUNDS,
                   patience: int = ml.PATIENCE, fold_rounds: int = ml.ROUNDS) -> DataFrame:
     """Stacked purchase model: oof score as a 28th feature, bags stopped on their held-out rows, averaged."""
-    oof, side = oof_scores(shop, rounds=fold_rounds)
     table = _table(shop, "2016-11", "2017-06")
-    fit_rows = _part(table, "2016-11", "2017-05").join(oof.select("cohort", "user_id", "oof"), ["cohort", "user_id"])
-    score_rows = _part(table, "2017-06", "2017-06").join(side, ["cohort", "user_id"])
-    return _bagged(fit_rows, score_rows, ml.VECTOR_COLUMNS + ["oof"], bags, fo.TEST_SHARE, rounds_cap, patience)
+    model = StackedClassifier(bags=bags, rounds=fold_rounds, max_rounds=rounds_cap, patience=patience).fit(_part(table, "2016-11", "2017-05"))
+    return model.transform(_part(table, "2017-06", "2017-06")).select("cohort", "user_id", "preds")
 
 
 def bagged_scores_without_stack(shop: ShopTables, model_dir: str | None = None, bags: int = fo.BAGS, test_share: float = fo.TEST_SHARE,
                                 rounds_cap: int = ml.MAX_ROUNDS, patience: int = ml.PATIENCE) -> DataFrame:
     """Purchase model bagged over the plain features: no out-of-fold score is made or used."""
     table = _table(shop, "2016-11", "2017-06")
-    return _bagged(_part(table, "2016-11", "2017-05"), _part(table, "2017-06", "2017-06"), ml.VECTOR_COLUMNS, bags, test_share,
-                   rounds_cap, patience, model_dir)
-
-
-def _bagged(fit_rows: DataFrame, score_rows: DataFrame, columns: list[str], bags: int, test_share: float, rounds_cap: int,
-            patience: int, model_dir: str | None = None) -> DataFrame:
-    """The mean probability, per scored row, of models that each stopped on the rows their bag holds out."""
-    split = fo.bag_split(fit_rows, bags, test_share)
-
-    def one_bag(b: int) -> DataFrame:
-        rows = fit_rows.join(split.where(F.col("bag") == b).select("cohort", "user_id", "is_test"), ["cohort", "user_id"])
-        prep = _prepare_stacked(rows.where(F.col("is_test") == 0), fit_rows, columns)
-        _, best = _stacked_early_stop(prep, rows.where(F.col("is_test") == 1), patience, rounds_cap)
-        model = ml.buy_classifier(best, prep.max_bins).fit(prep.rows)
-        if model_dir:
-            ml.save(model, f"{model_dir}/bag_{b}")
-        return ml.predict_buy(model, prep.apply(score_rows), "p").select("cohort", "user_id", "p")
-
-    scored_parts = ml.in_parallel(*[(lambda b=b: one_bag(b)) for b in range(bags)])
-    return _union(scored_parts).groupBy("cohort", "user_id").agg(F.avg("p").alias("preds"))
-
-
-def _prepare_stacked(train: DataFrame, levels_from: DataFrame, cols: list[str]) -> ml.Prepared:
-    indexer = StringIndexer(inputCol="_level_key", outputCol="level", stringOrderType="alphabetAsc",
-                            handleInvalid="keep")
-    pipeline = Pipeline(stages=[indexer, VectorAssembler(inputCols=cols, outputCol="features")]) \
-        .fit(levels_from.withColumn("_level_key", ml.level_key()))
-    rows = ml.with_buy_weight(ml.assemble(pipeline, train).withColumn("buy", F.col("buy").cast("double"))
-                              .withColumn("day", F.col("day").cast("double")))
-    return ml.Prepared(pipeline, ml.frozen(rows.select("cohort", "user_id", "features", "buy", "day", "w")))
+    model = StackedClassifier(0, bags, test_share, max_rounds=rounds_cap, patience=patience).fit(_part(table, "2016-11", "2017-05"))
+    if model_dir:
+        for b, bag in enumerate(model.bag_models):
+            ml.save(bag, f"{model_dir}/bag_{b}")
+    return model.transform(_part(table, "2017-06", "2017-06")).select("cohort", "user_id", "preds")
 
 
-def _stacked_early_stop(prep: ml.Prepared, held: DataFrame, patience: int, cap_max: int):
-    assembled = ml.with_buy_weight(prep.apply(held).withColumn("buy", F.col("buy").cast("double"))).checkpoint(eager=True)
-    cap = min(ml.ROUNDS, cap_max)
-    while True:
-        losses = ml.buy_classifier(cap, prep.max_bins).fit(prep.rows).evaluateEachIteration(assembled)
-        best, last = ml.stop_early(losses, patience)
-        if last is not None or cap >= cap_max:
-            return losses, best
-        cap = min(cap_max, max(cap * 2, best + patience))
+def scored_by_kept_model(shop: ShopTables, model_path: str, score: tuple[str, ...] = ("2017-05", "2017-06"), folds: int = fo.K_FOLDS,
+                         bags: int = fo.BAGS, test_share: float = fo.TEST_SHARE, rounds: int = ml.ROUNDS) -> DataFrame:
+    """The stacked purchase model fitted on cohorts 2016-11..2017-04, kept at ``model_path``, loaded from there and applied to the
+    cohorts ``score``."""
+    months = sorted(map(month_to_index, score))
+    table = _table(shop, "2016-11", max(months[-1], month_to_index("2017-04")))
+    StackedClassifier(folds, bags, test_share, rounds, rounds).fit(_part(table, "2016-11", "2017-04")).save(model_path)
+    return StackedModel.load(model_path).transform(table.where(F.col("cohort").isin(months))).select("cohort", "user_id", "stack", "preds")
 
 
 def online_stacked_model(shop: ShopTables, out_dir: str, n: int = rk.SUBMISSION_SIZE) -> DataFrame:
@@ -225,10 +181,9 @@ def online_stacked_model(shop: ShopTables, out_dir: str, n: int = rk.SUBMISSION_
     table = _table(shop, "2016-11", "2017-06")
     prep = ml.prepare(_part(table, "2016-11", "2017-04"), levels_from=_part(table, "2016-11", "2017-05"))
 
-    preds, (_, best_day) = ml.in_parallel(
+    preds, (_, _, day_model) = ml.in_parallel(
         lambda: bagged_scores(shop).checkpoint(eager=True),
         lambda: ml.early_stopping(prep, _part(table, "2017-05", "2017-05"), "day"))
-    day_model = ml.fit_day(prep, best_day)
     ml.save(day_model, f"{out_dir}/day_model")
     days = ml.predict_day(day_model, prep.apply(_part(table, "2017-06", "2017-06"))).select("cohort", "user_id", "pred_day")
     scored = preds.join(days, ["cohort", "user_id"])
@@ -261,9 +216,8 @@ def evaluate_test_cohort(shop: ShopTables, table: DataFrame, test: int, model_di
     test_rows = table.where(F.col("cohort") == test)
     prep = ml.prepare(train)
 
-    (_, best_buy), (_, best_day) = ml.in_parallel(lambda: ml.early_stopping(prep, valid, "buy"),
-                                                  lambda: ml.early_stopping(prep, valid, "day"))
-    buy, day = ml.in_parallel(lambda: ml.fit_buy(prep, best_buy), lambda: ml.fit_day(prep, best_day))
+    (_, best_buy, buy), (_, best_day, day) = ml.in_parallel(lambda: ml.early_stopping(prep, valid, "buy"),
+                                                            lambda: ml.early_stopping(prep, valid, "day"))
     if model_dir:
         ml.save(buy, f"{model_dir}/buy_model")
         ml.save(day, f"{model_dir}/day_model")

@@ -45,11 +45,15 @@ def test_buy_model_scores_each_valid_row_once(offline):
 
 def test_early_stopping_rows(offline):
     prep = ml.prepare(offline.where(F.col("part") == "train"))
-    losses, best = ml.early_stopping(prep, offline.where(F.col("part") == "valid"), "day", patience=3,
-                                     max_rounds=30, first_cap=10)
+    valid = offline.where(F.col("part") == "valid")
+    losses, best, model = ml.early_stopping(prep, valid, "day", patience=3, max_rounds=30, first_cap=10)
     assert 1 <= best <= len(losses) <= 30
     assert losses[best - 1] == min(losses)
     assert len(losses) == 30 or len(losses) == best + 3
+    again = ml.fit_day(prep, best)
+    assert model.getNumTrees == best
+    assert ml.predict_day(model, prep.apply(valid)).select("user_id", "pred_day").exceptAll(
+        ml.predict_day(again, prep.apply(valid)).select("user_id", "pred_day")).isEmpty()
 
 
 def test_oof_scores_come_from_other_folds(shop):
