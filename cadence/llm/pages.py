@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 #: Labelled pages that weights are taken from at most, the first by hash of id.
 LABELLED = 2000
 
-_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+_ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe)\b" + _ATTRIBUTES + r">.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe)\b" + _ATTRIBUTES + r">.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^<>]*>"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>" + _ATTRIBUTES + r")>|(?P<text>[^<]+|<)", re.DOTALL | re.IGNORECASE)
+#: What can follow the last ``>`` of a page: no tag any more.
+_TAIL = re.compile(r"<!--.*|(?P<text>[^<]+|<)", re.DOTALL)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.IGNORECASE)
 
 #: Elements that hold the article of a page which marks it.
@@ -41,8 +43,12 @@ UNWANTED_NAMES = {
     "cookies", "disclaimer", "footer", "header", "menu", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
     "related", "respond", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "widget",
 }
+#: Words that say where or how a part is laid out. A name made up of these and of unwanted ones marks it, such as ``site-footer``.
+LAYOUT_NAMES = {"area", "bar", "block", "bottom", "box", "container", "content", "inner", "links", "list", "outer", "section", "site", "top", "wrap", "wrapper"}
 #: Elements that divide a page into parts.
 PARTS = ARTICLE | UNWANTED | {"body", "div", "section", "table"}
+#: Blocks of text that can be unwanted too, but do not divide a page.
+BLOCKS = {"dl", "ol", "p", "ul"}
 #: Elements within a line of text: words on both sides of such a tag may be one word.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s",
@@ -62,35 +68,104 @@ class Event:
     inline: bool = False
 
 
-def _key(name: str, rest: str) -> tuple[str, bool]:
-    """An element's name with its classes, id and role, and whether those mark it as no part of an article."""
-    names = sorted({n for found in _NAMES.findall(rest) for n in re.split(r"[\s_-]+", found.lower()) if n})
-    return ".".join([name, *names]), name in UNWANTED or not UNWANTED_NAMES.isdisjoint(names)
+def _names(rest: str) -> list[str]:
+    """The classes, id and role of an element."""
+    return [name for found in _NAMES.findall(rest) for name in found.lower().split()]
+
+
+def _key(name: str, rest: str) -> str:
+    """An element's name with the words of its classes, id and role."""
+    return ".".join([name, *sorted({n for found in _names(rest) for n in re.split(r"[_-]+", found) if n})])
+
+
+def _marks(name: str) -> bool:
+    """Whether a class, id or role says that a part is unwanted: ``menu`` and ``site-footer`` do, ``has-sidebar`` does not."""
+    words = {n for n in re.split(r"[_-]+", name) if n}
+    return not UNWANTED_NAMES.isdisjoint(words) and words <= UNWANTED_NAMES | LAYOUT_NAMES
+
+
+def _tokens(html: str) -> Iterator[re.Match]:
+    last = html.rfind(">")
+    for token in _TOKEN.finditer(html):
+        if token.start() > last:
+            yield from _TAIL.finditer(html, token.start())
+            return
+        yield token
+
+
+class _Open:
+    """An element that is not closed yet."""
+
+    def __init__(self, name: str, key: str, article: bool, unwanted: bool, at: int = -1, words: int = 0):
+        self.name, self.key, self.article, self.unwanted, self.at, self.words = name, key, article, unwanted, at, words
+
+
+def _close(parts: list[_Open], name: str) -> list[_Open]:
+    """Takes the innermost open element ``name`` and all within it off ``parts``; the outermost comes last."""
+    if all(part.name != name for part in parts[1:]):
+        return []
+    closed = [parts.pop()]
+    while closed[-1].name != name:
+        closed.append(parts.pop())
+    return closed
+
+
+def _misnamed(tokens: list[re.Match]) -> set[int]:
+    """Elements whose names say that they are unwanted, though they hold an article or, outside of one, most of the page's words."""
+    found, words, parts = set(), 0, [_Open("html", "html", False, False)]
+    marked: list[tuple[int, int]] = []
+
+    def end(closed: list[_Open]) -> None:
+        marked.extend((part.at, words - part.words) for part in closed if part.at >= 0 and not part.article)
+
+    for at, token in enumerate(tokens):
+        if token["text"]:
+            words += len(token["text"].split())
+        elif (groups := token.groupdict()).get("name"):
+            name = groups["name"].lower()
+            if groups["close"]:
+                end(_close(parts, name))
+            elif name in PARTS or name in BLOCKS:
+                if parts[-1].name == "p":
+                    end([parts.pop()])
+                if name in ARTICLE:
+                    found |= {part.at for part in parts}
+                parts.append(_Open(name, "", parts[-1].article or name in ARTICLE, False, at if any(map(_marks, _names(groups["rest"]))) else -1, words))
+    end(parts[1:])
+    return found | {at for at, held in marked if 2 * held > words}
 
 
 def events(html: str) -> Iterator[Event]:
     """Texts and tags in page order. Elements that are never closed end with the part around them."""
-    parts: list[tuple[str, str, bool, bool]] = [("html", "html", False, False)]
-    for token in _TOKEN.finditer(html):
-        _, part, article, unwanted = parts[-1]
+    tokens = list(_tokens(html))
+    misnamed = None
+    parts = [_Open("html", "html", False, False)]
+    for at, token in enumerate(tokens):
+        around = parts[-1]
         if token["text"]:
-            yield Event("", token["text"], part, article, unwanted)
-        elif token["name"]:
-            name = token["name"].lower()
-            if token["close"]:
-                key = name
-                if name in PARTS and any(p[0] == name for p in parts[1:]):
-                    while True:
-                        closed, key, _, unwanted = parts.pop()
-                        if closed == name:
-                            break
-                    _, part, article, _ = parts[-1]
-                yield Event("/" + key, None, part, article, unwanted, name in INLINE)
-            else:
-                key, marked = _key(name, token["rest"]) if name in PARTS else (name, False)
-                yield Event(key, None, part, article, unwanted or marked, name in INLINE)
-                if name in PARTS:
-                    parts.append((name, key, article or name in ARTICLE, unwanted or marked))
+            yield Event("", token["text"], around.key, around.article, around.unwanted)
+            continue
+        groups = token.groupdict()
+        if not groups.get("name"):
+            continue
+        name = groups["name"].lower()
+        if groups["close"]:
+            closed = _close(parts, name) if name in PARTS or name in BLOCKS else []
+            key, unwanted = (closed[-1].key, closed[-1].unwanted) if closed and name in PARTS else (name, around.unwanted)
+            yield Event("/" + key, None, parts[-1].key, parts[-1].article, unwanted, name in INLINE)
+        elif name in PARTS or name in BLOCKS:
+            if around.name == "p":  # a paragraph ends where the next block begins
+                parts.pop()
+                around = parts[-1]
+            unwanted = around.unwanted or name in UNWANTED
+            if not unwanted and name != "body" and any(map(_marks, _names(groups["rest"]))):
+                misnamed = _misnamed(tokens) if misnamed is None else misnamed
+                unwanted = at not in misnamed
+            key = _key(name, groups["rest"]) if name in PARTS else name
+            yield Event(key, None, around.key, around.article, unwanted, False)
+            parts.append(_Open(name, key if name in PARTS else around.key, around.article or name in ARTICLE, unwanted))
+        else:
+            yield Event(name, None, around.key, around.article, around.unwanted, name in INLINE)
 
 
 @dataclass

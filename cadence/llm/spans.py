@@ -26,7 +26,7 @@ MARK_EVERY = 16
 #: Texts that are hashed at once.
 TEXTS = 256
 
-_BREAK = re.compile(r"(?<=[.!?])\s+|\s*\n\s*|(?<=[\u3002\uff01\uff1f])\s*")
+_BREAK = re.compile(r"(?<=[.!?])\s+|(?<!\s)\s*\n\s*|(?<=[\u3002\uff01\uff1f])\s*")
 #: Chinese and Japanese characters: each counts as a word.
 _SIGNS = "\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 #: One in four characters of Thai, Lao, Tibetan, Burmese and Khmer, whose words are not spaced either: a word is counted from each.

@@ -1,6 +1,7 @@
 """Passages that repeat within and across documents. Texts are random words made up for the test."""
 
 import random
+import time
 
 from cadence.llm import spans
 
@@ -48,3 +49,9 @@ def test_repeats_that_begin_and_end_within_sentences(documents):
             assert rows[k].text.startswith(before) and rows[k].text.endswith(after) and rows[k].cut_sentences == 1
             rest = rows[k].text[len(before):len(rows[k].text) - len(after)]
             assert len(rest.split() if join else rest) < 2 * spans.MARK_EVERY
+
+
+def test_long_white_space_takes_time_in_proportion():
+    start = time.perf_counter()
+    assert spans._sentences("one" + " " * 400_000 + "\n two" + " " * 400_000 + "three") == [["one"], ["two", "three"]]
+    assert time.perf_counter() - start < 5
