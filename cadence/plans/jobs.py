@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.calendar import month_to_index
 from ..operators import dataset as ds
+from ..operators import day_odds as do
 from ..operators import features as fe
 from ..operators import folds as fo
 from ..operators import labels as lb
@@ -16,7 +18,7 @@ from ..operators import purchases as pu
 from ..operators import ranking as rk
 from ..operators import reports as rp
 from ..operators import shop as sh
-from ..operators.cohorts import DEFAULT_COHORTS
+from ..operators.cohorts import DEFAULT_COHORTS, CohortRange
 from ..session import fresh_work_path
 from ..sources import ingest
 from ..sources import loaders as ld
@@ -400,6 +402,36 @@ def rolling_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.rolling_backtest(_shop(spark, base_dir), model_dir=fresh_work_path(spark, "backtest_models"))
 
 
+def stacked_model_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stacked purchase model, fitted once and kept, applied to two later cohorts."""
+    return runs.scored_by_kept_model(_shop(spark, base_dir), fresh_work_path(spark, "stacked_model"))
+
+
+def feature_split_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the purchase and the day model split on each feature."""
+    return runs.feature_split_counts(_shop(spark, base_dir), fresh_work_path(spark, "counted_models"))
+
+
+def explain_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why the purchase model ranks a user high or low: what each feature adds to the score."""
+    return runs.explain_scores(_shop(spark, base_dir), fresh_work_path(spark, "explained_model"))
+
+
+def best_reward_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The date to upload for each user so that the expected day reward is largest."""
+    return runs.best_reward_day(_shop(spark, base_dir), fresh_work_path(spark, "day_rewards"))
+
+
+def area_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers per delivery area and day of August 2017, as forecast from earlier months and as came."""
+    return do.area_demand(_shop(spark, base_dir), month_to_index("2017-05"), CohortRange.of("2016-11", "2017-04"))
+
+
+def training_history_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well both models do on the same month after training on one, three, five and nine cohorts."""
+    return runs.training_history_curve(_shop(spark, base_dir))
+
+
 # ---------------------------------------------------------------- landing raw facts
 
 def ingest_user_action(spark: SparkSession, base_dir: str) -> DataFrame:

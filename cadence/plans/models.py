@@ -41,11 +41,14 @@ ROUNDS = 200
 BUYER_WEIGHT = 20.0
 PATIENCE = 100
 MAX_ROUNDS = 2000
+LEAF_PENALTY = 10.0
 # Smallest share of the rows in a leaf of the day model. MLlib has no penalty on leaf values,
 # and its first tree enters at full weight, so small leaves would fit single buyers.
 DAY_LEAF_SHARE = 0.1
 # Vector layout: level replaces user_lv_cd in third place.
 VECTOR_COLUMNS = ["age", "sex", "level"] + FEATURES[3:]
+#: Names of the vector's numbers.
+FEATURE_NAMES = FEATURES
 _LEVEL_KEY = "_level_key"
 
 
@@ -151,7 +154,7 @@ def fit_day(prep: Prepared, rounds: int = ROUNDS, leaf_share: float = DAY_LEAF_S
 
 
 #: Penalties on leaf values that the day model of buyers chooses from.
-PENALTIES = (10.0, 100.0, 1000.0, 10000.0)
+PENALTIES = (1.0, 10.0, 100.0, 1000.0)
 
 
 def fit_day_of_buyers(train: DataFrame, rounds: int = ROUNDS, penalties: tuple[float, ...] = PENALTIES, folds: int = 3) -> tuple[PipelineModel, PipelineModel, float]:

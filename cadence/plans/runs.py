@@ -11,8 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.scoring import day_to_date
+from ..functions.scoring import day_reward, day_to_date
 from ..operators import dataset as ds
+from ..operators import day_odds as do
 from ..operators import features as fe
 from ..operators import folds as fo
 from ..operators import labels as lb
@@ -110,6 +111,42 @@ def feature_importance(shop: ShopTables, rounds: int = ml.ROUNDS) -> DataFrame:
     return imp.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def feature_split_counts(shop: ShopTables, model_dir: str, rounds: int = ml.ROUNDS) -> DataFrame:
+    """How often both models, fitted on the submission run's train and valid cohorts, split on each feature."""
+    spark, prep = shop.orders.sparkSession, ml.prepare(_table(shop, "2016-11", "2017-05"))
+    fitted = dict(zip(("buy", "day"), ml.in_parallel(lambda: ml.fit_buy(prep, rounds), lambda: ml.fit_day(prep, rounds))))
+    counts = []
+    for kind, model in fitted.items():
+        ml.save(model, f"{model_dir}/{kind}_model")
+        counts.append(en.split_counts(en.tree_nodes(spark, f"{model_dir}/{kind}_model"), ml.FEATURE_NAMES).select(F.lit(kind).alias("model"), "*"))
+    return counts[0].union(counts[1])
+
+
+def explain_scores(shop: ShopTables, model_path: str, rounds: int = ml.ROUNDS) -> DataFrame:
+    """How much each feature moves the purchase score of every user of cohort 2017-06."""
+    table = _table(shop, "2016-11", "2017-06")
+    prep = ml.prepare(_part(table, "2016-11", "2017-05"))
+    model = ml.fit_buy(prep, rounds)
+    ml.save(model, model_path)
+    explainer = en.Explainer(en.tree_nodes(shop.orders.sparkSession, model_path), len(ml.FEATURE_NAMES))
+    scored = ml.predict_buy(model, prep.apply(_part(table, "2017-06", "2017-06")))
+    return en.explained(scored, explainer, ml.FEATURE_NAMES).select("cohort", "user_id", "preds", "base", "contributions", "main_feature")
+
+
+def best_reward_day(shop: ShopTables, report_path: str, rounds: int = ml.ROUNDS) -> DataFrame:
+    """The day to name for each user of cohort 2017-05; how much it earns on buyers is reported next to other rules."""
+    earlier = CohortRange.of("2016-11", "2017-04")
+    found = do.best_days(shop, month_to_index("2017-05"), earlier).checkpoint(eager=True)
+    table = _table(shop, "2016-11", "2017-05")
+    prep = ml.prepare(_part(table, "2016-11", "2017-03"))
+    days = ml.predict_day(ml.fit_day(prep, rounds), prep.apply(_part(table, "2017-05", "2017-05"))).select("cohort", "user_id", "pred_day")
+    modelled = F.dayofmonth(day_to_date(F.col("pred_day"), F.trunc("pred_date", "MM")))
+    rules = {"best_day": F.col("best_day"), "day_model": modelled, "single_day": F.lit(do.single_best_day(shop, earlier))}
+    earned = found.where("day > 0").join(days, ["cohort", "user_id"]).agg(*[F.avg(day_reward(d, F.col("day"))).alias(name) for name, d in rules.items()])
+    earned.write.mode("overwrite").parquet(report_path)
+    return found
+
+
 def _rank_and_date(scored: DataFrame, label_month: str) -> DataFrame:
     first_day = F.lit(index_to_date(month_to_index(label_month)))
     ranked = rk.rank_table(scored.select("user_id", "preds", "pred_day"))
@@ -209,9 +246,12 @@ def graded_list(shop: ShopTables, scored: DataFrame, cohort: int, n: int = rk.SU
 
 
 def evaluate_test_cohort(shop: ShopTables, table: DataFrame, test: int, model_dir: str | None = None,
-                         n: int = rk.SUBMISSION_SIZE) -> dict:
-    """Fit on t-6..t-2, stop on t-1, score t, grade against month t+3. Returns one result row."""
-    train = table.where(F.col("cohort").between(test - 6, test - 2))
+                         n: int = rk.SUBMISSION_SIZE, history: int = 5, penalty: float | None = None) -> dict:
+    """Fit on the ``history`` cohorts up to t-2, stop on t-1, score t, grade against month t+3. Returns one result row.
+
+    With a ``penalty`` the leaf values of both models are fitted again.
+    """
+    train = table.where(F.col("cohort").between(test - 1 - history, test - 2))
     valid = table.where(F.col("cohort") == test - 1)
     test_rows = table.where(F.col("cohort") == test)
     prep = ml.prepare(train)
@@ -221,7 +261,12 @@ def evaluate_test_cohort(shop: ShopTables, table: DataFrame, test: int, model_di
     if model_dir:
         ml.save(buy, f"{model_dir}/buy_model")
         ml.save(day, f"{model_dir}/day_model")
-    scored = ml.predict_day(day, ml.predict_buy(buy, prep.apply(test_rows))).checkpoint(eager=True)
+    if penalty is None:
+        scored = ml.predict_day(day, ml.predict_buy(buy, prep.apply(test_rows)))
+    else:
+        buy, day = ml.in_parallel(*[(lambda m=m: en.penalised(m, prep.rows, penalty)) for m in (buy, day)])
+        scored = en.score(day, en.score(buy, prep.apply(test_rows), "preds"), "pred_day")
+    scored = scored.checkpoint(eager=True)
     _, graded = graded_list(shop, scored, test, n)
     labelled = scored.select(F.lit(test).alias("cohort"), F.col("preds").alias("value"), F.col("buy").alias("label"))
     auc = me.exact_auc(labelled, "cohort")
@@ -253,6 +298,26 @@ def rolling_backtest(shop: ShopTables, tests=("2017-03", "2017-04", "2017-05"),
                                        "best_round_buy int, best_round_day int, n_truth bigint")
 
 
+def training_history_curve(shop: ShopTables, history: tuple[int, ...] = (1, 3, 5, 9), penalty: float = ml.LEAF_PENALTY) -> DataFrame:
+    """The offline check with shorter and longer training ranges, all graded on cohort 2017-05.
+
+    ``baseline_mse`` is the error of naming the training rows' mean day for everyone.
+    """
+    test = month_to_index("2017-05")
+    table = _table(shop, test - 1 - max(history), test)
+
+    def one(months: int) -> tuple:
+        r = evaluate_test_cohort(shop, table, test, history=months, penalty=penalty)
+        train = table.where(F.col("cohort").between(test - 1 - months, test - 2))
+        n, buyers, mean = train.agg(F.count(F.lit(1)), F.coalesce(F.sum("buy"), F.lit(0)), F.avg("day")).first()
+        base = table.where(F.col("cohort") == test).agg(F.avg((F.col("day") - F.lit(mean)) ** 2)).first()[0]
+        return months, n, buyers, r["s"], r["auc"], r["mse"], base
+
+    rows = ml.in_parallel(*[(lambda h=h: one(h)) for h in sorted(set(history))])
+    return shop.orders.sparkSession.createDataFrame(
+        rows, "history int, n_train bigint, n_buyers bigint, s double, auc double, mse double, baseline_mse double")
+
+
 def monthly_run_replay(shop: ShopTables, out_dir: str, months: tuple[str, ...] = ("2017-07", "2017-08"),
                        rounds: int = ml.ROUNDS) -> DataFrame:
     """The monthly run as it would have gone: each sees only facts landed before its month began, and is
