@@ -153,11 +153,14 @@ def fit_day(prep: Prepared, rounds: int = ROUNDS, leaf_share: float = DAY_LEAF_S
     return day_regressor(rounds, prep.max_bins, leaf_share, **settings).fit(prep.rows)
 
 
+#: Trees of the day model of buyers. The penalty, not their number, keeps it from fitting single buyers.
+BUYER_ROUNDS = 100
 #: Penalties on leaf values that the day model of buyers chooses from.
 PENALTIES = (1.0, 10.0, 100.0, 1000.0)
 
 
-def fit_day_of_buyers(train: DataFrame, rounds: int = ROUNDS, penalties: tuple[float, ...] = PENALTIES, folds: int = 3) -> tuple[PipelineModel, PipelineModel, float]:
+def fit_day_of_buyers(train: DataFrame, rounds: int = BUYER_ROUNDS, penalties: tuple[float, ...] = PENALTIES,
+                      folds: int = 3) -> tuple[PipelineModel, PipelineModel, float]:
     """A day model on the buyers among ``train`` only, its feature pipeline, and the penalty on its leaf values.
 
     Buyers are few, so leaves hold single ones of them. The penalty is the one with the smallest

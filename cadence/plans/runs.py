@@ -58,7 +58,7 @@ def train_day_regressor(shop: ShopTables, model_path: str | None = None, rounds:
     train = _part(table, "2016-11", "2017-03")
     valid = _part(table, "2017-04", "2017-04")
     if buyers_only:
-        model, pipeline, _ = ml.fit_day_of_buyers(train, rounds)
+        model, pipeline, _ = ml.fit_day_of_buyers(train, min(rounds, ml.BUYER_ROUNDS))
         scored = en.score(model, ml.assemble(pipeline, valid), "pred_day").select("cohort", "user_id", "buy", "day", "pred_day")
     else:
         prep = ml.prepare(train)
