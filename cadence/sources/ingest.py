@@ -3,7 +3,7 @@
 Rows are typed by the declared schema, exact repeats collapse to one, rows breaking a
 rule go to a quarantine table with the reason, and accepted rows get their event month.
 The batch landing overwrites its outputs in one commit, so a rerun after a stop
-produces the same tables; the streaming landing (``cadence.streaming.ingest``) applies
+produces the same tables; the streaming landing (``cadence.streaming.jobs``) applies
 the same rules per micro-batch.
 """
 
