@@ -3,7 +3,8 @@
 Documents are cut only if they are longer than a sequence. Pieces are dealt into blocks of
 about a thousand, and each block is packed by a grouping genetic algorithm: a crossover takes
 well-filled sequences of one packing whole into another, drops the sequences that now hold a
-piece twice, and puts the pieces that lost their place where they fit best. Each block is
+piece twice, and puts the pieces that lost their place where they fit best. Very short
+documents are bundled first, so that a block always fills many sequences. Each block is
 worked on by several islands (tasks with their own random numbers), which send their best
 packing to a neighbour between epochs. Sequences that stay loosely filled are taken apart and
 their pieces packed again across blocks.
@@ -30,6 +31,8 @@ EPOCHS = 2
 CHILDREN = 12
 #: Free tokens, as a share of a sequence, beyond which its pieces are packed again.
 LOOSE = 0.02
+#: Documents of up to this share of a sequence are bundled, up to four times as many tokens a bundle.
+SHORT = 1 / 256
 
 Packing = list[list[int]]
 
@@ -87,7 +90,24 @@ def evolve(sizes: list[int], capacity: int, arrived: list[Packing], seed: int) -
     return ranked[0][2]
 
 
+def bundles(lengths: np.ndarray, short: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the pieces in which bundles stand together; and in that order each piece's place in its bundle, the
+    tokens before it there, and the tokens of the whole bundle. Pieces over ``short`` tokens are bundles of their own."""
+    order = np.argsort(lengths <= short, kind="stable")
+    at, before, total, first = 0, [], 0, []
+    for k, size in enumerate(lengths[order].tolist()):
+        if size > short or total + size > 4 * short or (k and lengths[order[k - 1]] > short):
+            at, total = k, 0
+        first.append(at)
+        before.append(total)
+        total += size
+    first, before = np.array(first, np.int64), np.array(before, np.int64)
+    whole = np.bincount(first, lengths[order], len(order)).astype(np.int64)[first] if len(order) else before
+    return order, np.arange(len(order)) - first, before, whole
+
+
 def pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, capacity: int, end_id: int) -> DataFrame:
+    """All pieces, in bundles: ``place`` in the bundle, tokens ``before`` it there, and ``size``, the tokens of the bundle."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,10 +120,12 @@ def pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, capacity
                          for k, at in enumerate(range(0, len(ids), step))]
             found = pd.DataFrame(rows, columns=["n", "piece", "start", "length", "ids_crc32"])
             found.insert(0, "doc_id", batch["doc_id"].array[found.pop("n").to_numpy()])
-            yield found
+            order, place, before, size = bundles(found["length"].to_numpy(np.int64), int(SHORT * capacity))
+            yield found.iloc[order].assign(place=place, before=before, size=size)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    return texts.mapInPandas(cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, "
+                              "place long, before long, size long")
 
 
 def _island(capacity: int, epoch: int) -> Callable[..., Column]:
@@ -126,7 +148,7 @@ def _packed(items: DataFrame, blocks: int, capacity: int) -> DataFrame:
     """``(block, bin, free, members)``: the sequences of every block, members as structs of the items' columns."""
     dealt = items.select(F.pmod(F.xxhash64("slot"), F.lit(blocks)).alias("block"), F.struct(*items.columns).alias("item"))
     block = freeze(dealt.groupBy("block").agg(F.sort_array(F.collect_list("item")).alias("items")))
-    sizes = F.transform("items", lambda x: x["length"])
+    sizes = F.transform("items", lambda x: x["size"])
     state = block.select("block", F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"), sizes.alias("sizes"))
     for epoch in range(EPOCHS):
         best = _island(capacity, epoch)
@@ -139,7 +161,7 @@ def _packed(items: DataFrame, blocks: int, capacity: int) -> DataFrame:
     chosen = found.groupBy("block").agg(F.min_by("packing", F.struct(F.size("packing"), "island")).alias("packing"))
     return (block.join(chosen, "block").select("block", "items", F.posexplode("packing").alias("bin", "members"))
             .select("block", "bin", F.transform("members", lambda i: F.col("items")[i]).alias("members"))
-            .withColumn("free", capacity - F.aggregate("members", F.lit(0).cast("long"), lambda a, x: a + x["length"])))
+            .withColumn("free", capacity - F.aggregate("members", F.lit(0).cast("long"), lambda a, x: a + x["size"])))
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -154,9 +176,11 @@ def packed_sequences(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
     packed like all others.
     """
     found = freeze(pieces(docs, tokenizer, id_col, text_col, capacity, end_id).withColumn("slot", F.monotonically_increasing_id()))
-    place = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    done = found.where(F.col("length") == capacity).select(*place, F.col("slot").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    left = found.where(F.col("length") < capacity)
+    piece = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    # The first piece of a bundle is packed for all of it.
+    kept = [*piece, "slot", "size"]
+    done = found.where(F.col("size") == capacity).select(*kept, F.col("slot").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    left = found.where((F.col("size") < capacity) & (F.col("place") == 0)).select(*kept)
     count = left.count()
     while count:
         blocks = -(-count // BLOCK)
@@ -168,9 +192,12 @@ def packed_sequences(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
             remaining, final = 0, packed
         else:
             final = packed.where(F.col("free") <= int(LOOSE * capacity))
-        before = F.aggregate(F.slice("members", 1, F.col("at")), F.lit(0).cast("long"), lambda a, x: a + x["length"])
+        before = F.aggregate(F.slice("members", 1, F.col("at")), F.lit(0).cast("long"), lambda a, x: a + x["size"])
         # A sequence is named after its first piece, which no other sequence holds.
         done = done.union(final.select(F.col("members")[0]["slot"].alias("sequence_id"), "members", F.posexplode("members").alias("at", "m"))
-                          .select(*[f"m.{c}" for c in place], "sequence_id", before.alias("offset")))
+                          .select(*[f"m.{c}" for c in kept], "sequence_id", before.alias("offset")))
         left, count = again, remaining
-    return done
+    bundled = done.where(F.col("size") > F.col("length")).select("slot", "sequence_id", "offset")
+    others = (found.where("place > 0").withColumn("slot", F.col("slot") - F.col("place")).join(bundled, "slot")
+              .select(*piece, "sequence_id", (F.col("offset") + F.col("before")).alias("offset")))
+    return done.select(*piece, "sequence_id", "offset").union(others)

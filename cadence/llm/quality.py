@@ -9,7 +9,6 @@ sample of labelled rows with a fixed bound and then scores every document in par
 from __future__ import annotations
 
 from dataclasses import dataclass
-from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 ORDERS = (1, 2, 3, 4)
 BITS = 17
-FEATURES = (1 << BITS) + 3
+FEATURES = 1 << BITS
 #: Labelled texts of each class that the classifier is fitted on at most, the first by hash of id.
 PER_CLASS = 3000
 EPOCHS = 30
@@ -27,8 +26,7 @@ _MIX = np.uint32(0x9E3779B1)
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """The distinct features of a text, in order: hashed byte n-grams, end marks included, and
-    whether pairs of equal words make up a 64th, a 16th or a quarter of all word pairs."""
+    """The distinct hashed byte n-grams of a text, in order, end marks included."""
     data = np.frombuffer(b"\x02" + (text or "").encode() + b"\x03", np.uint8)
     held = np.zeros(FEATURES, bool)
     for at in range(0, len(data), _CHUNK):
@@ -38,9 +36,6 @@ def ngrams(text: str | None) -> np.ndarray:
             gram = (gram[:len(codes) - n + 1] << np.uint32(8)) | codes[n - 1:]
             if n in ORDERS:
                 held[((gram + np.uint32(n)) * _MIX) >> np.uint32(32 - BITS)] = True
-    words = (text or "").split()
-    twins = sum(map(eq, words, words[1:]))
-    held[1 << BITS:] = [twins * part > len(words) for part in (64, 16, 4)]
     return np.flatnonzero(held)
 
 

@@ -43,3 +43,39 @@ def test_pieces_and_offsets(documents):
         assert sum(r.length for r in each) <= 64
     assert len(by_sequence) <= 1.02 * sum(r.length for r in rows) / 64 + 1
     assert packing.packed_sequences(documents([]), path).count() == 0
+
+
+def test_very_short_texts_fill_sequences(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = packing.packed_sequences(documents([None, ""] * 4000), path).collect()
+    assert len(rows) == len({r.doc_id for r in rows}) == 8000
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 8000
+    assert len({r.sequence_id for r in rows}) == 2 and max(r.offset for r in rows) < 4096
+
+
+def fewest(sizes, capacity):
+    """The fewest sequences for ``sizes``, by trying every way."""
+    best = len(sizes)
+
+    def place(k, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if k == len(sizes):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= sizes[k]}:
+            left = list(rooms)
+            left.remove(room)
+            place(k + 1, [*left, room - sizes[k]])
+        place(k + 1, [*rooms, capacity - sizes[k]])
+
+    place(0, [])
+    return best
+
+
+def test_small_packings_are_as_small_as_possible():
+    rng = random.Random(3)
+    for seed in range(40):
+        sizes = [rng.randint(5, 60) for _ in range(8)]
+        assert len(packing.evolve(sizes, 100, [], seed)) == fewest(sizes, 100)
