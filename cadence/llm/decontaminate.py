@@ -3,8 +3,9 @@
 An item may differ from a passage by a share of its length. With an error budget of k edits,
 the item is cut into k + 1 pieces; k edits cannot touch them all, so at least one piece
 stands in the passage unchanged. All pieces are looked for at once, and around each hit the
-item is compared with the text by Myers' bit-parallel edit distance. Short items could be part of
-any prose, so they count only where they stand unchanged as whole lines or sentences.
+item is compared with the text by Myers' bit-parallel edit distance; where many hits lie close
+together, in one go. Short items must stand unchanged: anywhere if they have several words, but
+those of one or two words could be part of any prose and count only as whole lines or sentences.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from .graph import row_key, rows_of
 
 #: Characters of benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 4_000_000
+#: Short items with fewer words count only as whole lines or sentences.
+FEW_WORDS = 3
 
 _STOP = re.compile(r"([.!?]+)(?:\s+|$)|([\u3002\uff01\uff1f]+)\s*")
 
@@ -76,6 +79,24 @@ def nearest(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def joined(text: str, at: int) -> bool:
+    """Whether the characters before and at ``at`` belong to one word or number."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
+def stretches(starts: set[int], length: int, errors: int) -> list[tuple[int, int]]:
+    """Where passages that start near ``starts`` can lie. Those that mostly overlap are one stretch, so that no part of a
+    text is compared more than a few times however many hits it has."""
+    found: list[tuple[int, int]] = []
+    for start in sorted(starts):
+        low, high = max(0, start - errors), start + length + errors
+        if found and low <= found[-1][1] - length // 2:
+            found[-1] = found[-1][0], high
+        else:
+            found.append((low, high))
+    return found
+
+
 class Finder:
     """Searches texts for a block of benchmark items."""
 
@@ -96,23 +117,30 @@ class Finder:
         """Item number -> (distance, end in the normal text) of its best passage within budget."""
         raw, text, whole = text or "", normal(text), None
         best: dict[int, tuple[int, int]] = {}
-        tried: set[tuple[int, int]] = set()
+        starts: dict[int, set[int]] = {}
         for last, (length, found) in self.pieces.iter(text):
             for n, offset in found:
-                start = last + 1 - length - offset
-                if (n, start) in tried or best.get(n, (1, 0))[0] == 0:
-                    continue
-                tried.add((n, start))
-                _, item, errors = self.items[n]
-                if len(item) < self.min_chars:
-                    whole = whole or edges(raw)
-                    if start in whole[0] and last + 1 in whole[1]:
+                item = self.items[n][1]
+                if len(item) >= self.min_chars:
+                    start, errors = last + 1 - length - offset, self.items[n][2]
+                    if -errors <= start <= len(text) - len(item) + errors:  # else too much of the item lies outside the text
+                        starts.setdefault(n, set()).add(start)
+                elif n not in best:
+                    if item.count(" ") + 1 >= FEW_WORDS:
+                        apart = not (joined(text, last + 1 - length) or joined(text, last + 1))
+                    else:
+                        whole = whole or edges(raw)
+                        apart = last + 1 - length in whole[0] and last + 1 in whole[1]
+                    if apart:
                         best[n] = 0, last + 1
-                    continue
-                low = max(0, start - errors)
-                distance, end = self.nearest(item, text[low:start + len(item) + errors])
+        for n, places in starts.items():
+            _, item, errors = self.items[n]
+            for low, high in stretches(places, len(item), errors):
+                distance, end = self.nearest(item, text[low:high])
                 if distance <= errors and (n not in best or distance < best[n][0]):
                     best[n] = distance, low + end
+                    if distance == 0:
+                        break
         return best
 
 
@@ -138,7 +166,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     ``distance`` is the smallest number of edits between the item and a passage of the
     document, at most ``max_error`` times the item's length; ``ends_at`` is where that passage
     ends in the lower-cased text with single spaces. Items under ``min_chars`` characters
-    match only lines and sentences (one or several) that equal them. Null and empty texts match nothing.
+    match only unchanged; with fewer than ``FEW_WORDS`` words, only lines and sentences (one or
+    several) that equal them. Null and empty texts match nothing.
     Repeated rows on either side are reported each. The benchmark is read in blocks of
     bounded size, each with its own pass over the documents, so its size is not limited.
     """

@@ -1,6 +1,7 @@
 """Benchmark passages in documents. All texts are made up for the test."""
 
 import random
+import time
 
 import pytest
 
@@ -49,8 +50,31 @@ def test_blocks_of_items_cover_them_all(documents, benchmark, monkeypatch):
     assert dc.leaks(documents([ITEM]), benchmark).count() == 2  # the item is listed twice
 
 
-def test_short_items_are_found_as_whole_lines_or_sentences(documents, spark):
-    benchmark = spark.createDataFrame([(1, "What is 7 + 5?"), (2, "9 * 3.5 = 31.5")], "item_id long, text string")
-    texts = ["Sums. what is  7 + 5? Twelve.", "Sums\n9 * 3.5 = 31.5\nmore", "So 9 * 3.5 = 31.5", "9 * 3.5 = 31.55", "Now: 9 * 3.5 = 31.5.", "One!\n\n 9 * 3.5 = 31.5."]
+def test_short_items_are_found_unchanged(documents, spark):
+    benchmark = spark.createDataFrame([(1, "What is 7 + 5?"), (2, "9 * 3.5 = 31.5"), (3, "Name rivers.")], "item_id long, text string")
+    texts = ["Sums. what is  7 + 5? Twelve.", "Sums\n9 * 3.5 = 31.5\nmore", "So 9 * 3.5 = 31.5", "9 * 3.5 = 31.55", "Now: 9 * 3.5 = 31.5.", "19 * 3.5 = 31.5.",
+             "They asked what is 7 + 5? and went on", "Do not name rivers. Go.", "Hm. Name rivers. Go."]
     found = dc.leaks(documents(texts), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.distance, r.ends_at) for r in found) == [(0, 1, 0, 20), (1, 2, 0, 19), (5, 2, 0, 19)]
+    assert sorted((r.doc_id, r.item_id, r.distance, r.ends_at) for r in found) == [
+        (0, 1, 0, 20), (1, 2, 0, 19), (2, 2, 0, 17), (4, 2, 0, 19), (6, 1, 0, 25), (8, 3, 0, 16)]
+
+
+def test_search_equals_comparing_every_item_with_the_whole_text():
+    rng = random.Random(8)
+    words = ["alpha", "beta", "gamma", "delta", "eta"]
+    for _ in range(150):
+        items = [(n, " ".join(rng.choice(words) for _ in range(rng.randint(8, 14)))) for n in range(4)]
+        edited = list(rng.choice(items)[1])
+        for _ in range(rng.randint(0, 5)):
+            edited[rng.randrange(len(edited))] = rng.choice(["", "x", "yz"])
+        text = " ".join([*rng.choices(words, k=rng.randint(0, 30)), "".join(edited), *rng.choices(words, k=20)])
+        found = dc.Finder(items, 0.1, 24).search(text)
+        least = {n: substring_distance(item, dc.normal(text)) for n, item in items}
+        assert {n: d for n, (d, _) in found.items()} == {n: d for n, d in least.items() if d <= len(items[n][1]) // 10}
+
+
+def test_repetitive_items_take_time_in_proportion():
+    item = "the same phrase comes again " * 700 + "and ends."
+    start = time.perf_counter()
+    assert dc.Finder([(1, item)], 0.05, 24).search("the same phrase comes again and " * 6000) == {}
+    assert time.perf_counter() - start < 10
