@@ -229,8 +229,8 @@ def auc_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def auc_binned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """AUC from a fixed score histogram, for lists too large to rank exactly."""
-    return me.binned_auc(me.labelled_scores(_shop(spark, base_dir), _scores(spark, base_dir), "preds"))
+    """AUC from quantile sketches of the scores, for lists too large to rank exactly."""
+    return me.sketched_auc(me.labelled_scores(_shop(spark, base_dir), _scores(spark, base_dir), "preds"))
 
 
 def mse_day(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadence.operators import dataset as ds
 from cadence.operators import features as fe
 from cadence.operators import folds as fo
+from cadence.operators import metrics as me
 from cadence.operators import reports as rp
 from cadence.operators.ordering import row_number_by, running_total_by, running_totals_by
 from cadence.plans import jobs
@@ -85,6 +86,20 @@ def test_approx_price_medians_within_rank_bounds(shop):
             assert ps[a - 1] <= value <= ps[b - 1]
 
 
+def test_sketched_auc_of_crowded_scores(spark):
+    rows = spark.range(60_000).select(
+        (F.col("id") % 3).alias("run_id"), (F.rand(1) < 0.2).cast("int").alias("label"), F.rand(2).alias("value"))
+    crowded = rows.select("run_id", "label", (0.5 + F.round(F.col("value") + F.col("label") * 0.2, 2) / 1000).alias("value"))
+    one_sided = spark.createDataFrame([(7, 0, 0.5), (8, 1, 0.5)], "run_id long, label int, value double")
+    labelled = crowded.union(one_sided).checkpoint()
+    exact = {r.run_id: r for r in me.exact_auc(labelled).collect()}
+    for r in me.sketched_auc(labelled).collect():
+        wanted = exact.pop(r.run_id)
+        assert (r.n_pos, r.n_neg) == (wanted.n_pos, wanted.n_neg)
+        assert (r.auc is None) if wanted.auc is None else abs(r.auc - wanted.auc) <= 0.005
+    assert not exact
+
+
 def test_approx_window_users_within_two_percent(spark, sf_dir, shop):
     approx = {r.cohort: r for r in jobs.approx_window_users(spark, sf_dir).collect()}
     buyers = {r.cohort: r[1] for r in fe.window_orders(shop).groupBy("cohort").agg(F.count_distinct("user_id")).collect()}
