@@ -3,8 +3,9 @@
 The encoding of a prefix ends in exactly one token, and what stands before that token is the
 encoding of a shorter prefix. So one pass over a word finds the count at every prefix: the
 last token is the one that fits the encoding before it, and the count is one more than the
-count there. What the counts say about budgets is stored with each text, in about one byte a
-token: "how much of this text fits into n tokens" is then a lookup, for any n.
+count there. The counts at all prefixes are stored with each text, in about one byte a character:
+"how many tokens are the first n characters" is then a lookup. What they say about budgets is stored
+too, in about one byte a token: so is "how much of this text fits into n tokens", for any n.
 """
 
 from __future__ import annotations
@@ -165,6 +166,36 @@ def _with_space(part: str) -> str:
     return part if part[0] == "\n" else " " + part
 
 
+def prefix_steps(counts: np.ndarray) -> bytes:
+    """The token counts of all prefixes, as the change that each character brings: a longer prefix can have fewer tokens.
+
+    A change is one signed byte, after a byte 127 (or -127) for every 127 tokens more (or fewer).
+    """
+    changes = np.diff(counts)
+    if not len(changes) or max(changes.max(), -changes.min()) < 127:
+        return changes.astype(np.int8).tobytes()
+    full, rest = np.divmod(np.abs(changes), 127)
+    steps = np.repeat(127 * np.sign(changes), full + 1)
+    steps[np.cumsum(full + 1) - 1] = np.sign(changes) * rest
+    return steps.astype(np.int8).tobytes()
+
+
+def prefix_counts(steps: bytes) -> np.ndarray:
+    """Token counts of ``text[:0]``, ``text[:1]``, ... ``text``, from its ``prefix_steps``."""
+    changes = np.frombuffer(steps, np.int8)
+    return np.concatenate([[0], np.cumsum(changes, dtype=np.int64)[np.abs(changes) != 127]])
+
+
+def tokens_of_prefix(steps: Column, chars: Column) -> Column:
+    """Tokens of the first ``chars`` characters of each text (all, if it has no more), from the column ``prefix_steps`` of ``token_counts``."""
+    @F.pandas_udf("long")
+    def looked_up(found: pd.Series, ends: pd.Series) -> pd.Series:
+        tables = map(prefix_counts, found)
+        return pd.Series([int(t[min(end, len(t) - 1)]) for t, end in zip(tables, ends)], dtype="int64")
+
+    return looked_up(steps, chars)
+
+
 def budget_steps(counts: np.ndarray) -> bytes:
     """From the token counts of all prefixes: by how many characters the longest prefix grows with each further token allowed.
 
@@ -203,18 +234,19 @@ def counter(path: str) -> PrefixCounter:
 
 def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  limit: int = 1024) -> DataFrame:
-    """``doc_id, n_bytes, n_tokens, over_limit, budget_steps`` of each row of ``docs``.
+    """``doc_id, n_bytes, n_tokens, over_limit, budget_steps, prefix_steps`` of each row of ``docs``.
 
     ``tokenizer`` is the path of a byte-level BPE vocabulary (JSON) that every worker can
     read. ``n_bytes`` is the UTF-8 length; ``over_limit`` says whether the text has more than
     ``limit`` tokens. ``budget_steps`` tells ``fitting_chars`` how much of the text fits into any
-    number of tokens, without the text. Null texts count as empty ones. Repeated rows and null ids get a row each.
+    number of tokens, and ``prefix_steps`` tells ``tokens_of_prefix`` how many tokens any prefix has, both without
+    the text. Null texts count as empty ones. Repeated rows and null ids get a row each.
     """
-    @F.pandas_udf("n_tokens long, budget_steps binary")
+    @F.pandas_udf("n_tokens long, budget_steps binary, prefix_steps binary")
     def counted(texts: pd.Series) -> pd.DataFrame:
         counts = map(counter(tokenizer).stored, texts)
-        return pd.DataFrame([(int(c[-1]), budget_steps(c)) for c in counts], columns=["n_tokens", "budget_steps"])
+        return pd.DataFrame([(int(c[-1]), budget_steps(c), prefix_steps(c)) for c in counts], columns=["n_tokens", "budget_steps", "prefix_steps"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     return (docs.select(F.col(id_col).alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"), counted(text).alias("c"))
-            .select("doc_id", "n_bytes", "c.n_tokens", (F.col("c.n_tokens") > limit).alias("over_limit"), "c.budget_steps"))
+            .select("doc_id", "n_bytes", "c.n_tokens", (F.col("c.n_tokens") > limit).alias("over_limit"), "c.budget_steps", "c.prefix_steps"))

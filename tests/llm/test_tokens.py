@@ -6,9 +6,10 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cadence.llm.tokencount import PrefixCounter, budget_steps, fitting_chars, longest_prefix, token_counts
+from cadence.llm.tokencount import PrefixCounter, budget_steps, fitting_chars, longest_prefix, prefix_counts, prefix_steps, token_counts, tokens_of_prefix
 from cadence.llm.wordids import WordIds
 
 PARTS = ["a", "the", "'s", "'re", "'", " ", "  ", "\n", "\t", "\r\n", "1", "12", "é", "²", "日本", "<|endoftext|>", "<|start", "!", "_",
@@ -74,3 +75,20 @@ def test_counts_put_together_from_parts(byte_vocabulary):
         steps = budget_steps(np.array(wanted))
         for limit in range(wanted[-1] + 2):
             assert longest_prefix(steps, limit) == max(i for i, n in enumerate(wanted) if n <= limit)
+
+
+def test_stored_counts_tell_the_tokens_of_every_prefix(documents, byte_vocabulary):
+    library = Tokenizer.from_file(byte_vocabulary)
+    made = [None, "", "ends here<|endoftext|> and  goes on", *texts(40, 5)]
+    counted = token_counts(documents(made), byte_vocabulary)
+    found = {r.doc_id: prefix_counts(r.prefix_steps).tolist() for r in counted.collect()}
+    wanted = [[len(library.encode(t[:i], add_special_tokens=False).ids) for i in range(len(t) + 1)] for t in (t or "" for t in made)]
+    assert [found[doc_id] for doc_id in sorted(found)] == wanted
+    assert any(b < a for counts in wanted for a, b in zip(counts, counts[1:]))
+    looked_up = counted.select("doc_id", tokens_of_prefix(counted.prefix_steps, F.lit(12)).alias("n")).orderBy("doc_id").collect()
+    assert [r.n for r in looked_up] == [counts[min(12, len(counts) - 1)] for counts in wanted]
+
+
+def test_large_changes_of_the_count_are_stored_whole():
+    counts = np.array([0, 1, 128, 127, 0, 300, 46, 46, 173, 47])
+    assert prefix_counts(prefix_steps(counts)).tolist() == counts.tolist()
