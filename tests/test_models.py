@@ -56,6 +56,18 @@ def test_early_stopping_rows(offline):
         ml.predict_day(again, prep.apply(valid)).select("user_id", "pred_day")).isEmpty()
 
 
+def test_a_loss_that_keeps_falling_takes_few_fits(offline):
+    prep, fitted = ml.prepare(offline.where(F.col("part") == "train")), []
+
+    def fit(rounds):
+        fitted.append(rounds)
+        return ml.fit_day(prep, rounds)
+
+    losses, best, _ = ml.stopped_early(fit, prep.rows, patience=2, max_rounds=20, first_cap=2)
+    assert len(losses) == best == 20
+    assert fitted == [2, 7, 20]
+
+
 def test_oof_scores_come_from_other_folds(shop):
     oof, side = runs.oof_scores(shop, k=3, rounds=ROUNDS)
     fit_rows = ds.train_plus_valid(shop)
