@@ -68,6 +68,13 @@ def test_a_loss_that_keeps_falling_takes_few_fits(offline):
     assert fitted == [2, 7, 20]
 
 
+def test_many_fitting_rows_are_spread_over_several_tasks(spark):
+    rows = spark.range(150_000).selectExpr("1 as cohort", "id as user_id")
+    placed = ml.frozen(rows)
+    assert placed.count() == 150_000
+    assert placed.groupBy(F.spark_partition_id()).count().where("count < 70000").count() >= 3
+
+
 def test_oof_scores_come_from_other_folds(shop):
     oof, side = runs.oof_scores(shop, k=3, rounds=ROUNDS)
     fit_rows = ds.train_plus_valid(shop)
