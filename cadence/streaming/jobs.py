@@ -14,6 +14,8 @@ watermark, so no row is too late:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,7 @@ from ..sources.snapshots import SnapshotTable
 from .merge import is_merged, merge_rows, path_exists
 
 BUCKETS = 64                     # sub-partitions of keyed tables, so a merge rewrites little
+ROWS_PER_TASK = 500_000          # a larger batch is landed by more tasks, not by larger ones
 
 
 def read_stream(spark: SparkSession, landing_dir: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -60,13 +63,18 @@ def land_stream(stream: DataFrame, rules: LandingRules, out_path: str, quarantin
 
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first, last = batch.agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
-        new = batch.select(*columns).distinct()
+        first, last, rows = batch.agg(F.min("ingest_ts"), F.max("ingest_ts"), F.count(F.lit(1))).first()
+        known = batch.select(*columns, F.lit(False).alias("_landed"))
         if path_exists(spark, out_path):
             schema = T.StructType([*batch.select(*columns).schema, T.StructField("batch", T.LongType())])
             landed = spark.read.schema(schema).parquet(out_path).where(
                 (F.col("batch") < batch_id) & (F.col("ingest_ts").isNull() | F.col("ingest_ts").between(first, last)))
-            new = new.subtract(landed.select(*columns))
+            rows += landed.count()
+            known = known.unionByName(landed.select(*columns, F.lit(True).alias("_landed")))
+        tasks = math.ceil(rows / ROWS_PER_TASK)
+        if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            known = known.repartition(tasks, *columns)
+        new = known.groupBy(*columns).agg(F.max("_landed").alias("_landed")).where(~F.col("_landed")).drop("_landed")
         (new.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(rules.month_col, "batch").parquet(out_path))
 

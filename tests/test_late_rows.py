@@ -4,6 +4,7 @@ The facts are made up for the test."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.session import fresh_work_path
 from cadence.sources import tables as src
@@ -39,6 +40,21 @@ def test_delayed_files_land_once(spark):
     assert [(r.o_id, r.reason) for r in spark.read.parquet(rejected).collect()] == [(14, "o_sku_num below 1")]
 
 
+def test_a_large_batch_is_landed_by_several_tasks(spark):
+    landing, out, rejected, progress = (fresh_work_path(spark, n) for n in ("in", "out", "rejected", "progress"))
+    lines = spark.range(1_200_000).selectExpr("id as user_id", "1L as sku_id", "id as o_id", "date'2017-01-03' as o_date", "5 as o_area",
+                                              "1L as o_sku_num", "timestamp'2017-01-03 12:00:00' as ingest_ts")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        for _ in range(2):  # the same lines again: none of them is new
+            lines.write.mode("append").parquet(landing)
+            assert st.land_orders(spark, landing, out, rejected, progress).count() == 1_200_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert spark.read.parquet(out).groupBy(F.input_file_name()).count().where("count > 600000").isEmpty()
+
+
 def test_first_buy_moves_to_a_late_line(spark, sku):
     landing, truth, progress = (fresh_work_path(spark, n) for n in ("in", "truth", "progress"))
     for day, stamp in ((D(2017, 1, 20), at(2017, 1, 20)), (D(2018, 9, 1), at(2018, 9, 1)), (D(2017, 1, 5), at(2018, 9, 2)),
