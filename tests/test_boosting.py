@@ -1,5 +1,6 @@
 """Boosted trees from sums per bin: as good as MLlib's own, and the same however the rows are spread."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +56,22 @@ def test_categories_and_thresholds(spark):
     prep = ml.prepare(table)
     model = bo.fit(ml.buy_classifier(1, prep.max_bins, maxDepth=1, featureSubsetStrategy="1.0"), prep.rows)[0]
     assert model.transform(prep.rows).where("prediction <> buy").isEmpty() and model.totalNumNodes == 3
+
+
+def test_sums_by_cell_are_those_by_bin_and_only_lighter_sisters_are_read(monkeypatch):
+    draw, rows, read = np.random.default_rng(1), 5000, []
+    values = np.column_stack([draw.integers(0, n, rows) for n in (4, 40, 2, 40, 3, 40)]).astype(float)
+    label, weight = (values[:, 1] > 25) * 1.0, draw.choice([1.0, 20.0], rows)
+    borders = [np.arange(n - 1) + 0.5 for n in (4, 40, 2, 40, 3, 40)]
+    s = bo.Settings(False, 2, 4, 0.1, 0.7, 0.5, 0.0, 7, None, borders, [0, 0, 0, 0, 3, 0])
+    chunk = bo.Chunk(values, label, weight, np.arange(rows), np.zeros(rows, bool), s)
+    task = bo.RowsOfOneTask([chunk], s)
+    task.start_tree(0)
+    sums = task.sums(np.zeros(1, int), 1)
+    for feature in range(6):
+        of_drawn = values[chunk.drawn, feature].astype(int)
+        assert sums[0, feature, 0].tolist() == np.bincount(of_drawn, weight[chunk.drawn], s.bins).tolist()
+    add_sums = bo.Chunk.add_sums
+    monkeypatch.setattr(bo.Chunk, "add_sums", lambda c, found, slot: (read.append((c.w * (slot[c.at[c.drawn]] >= 0)).sum()), add_sums(c, found, slot)))
+    bo.one_tree(task, 0, s)
+    assert len(s.groups) < 6 and len(read) > 1 and all(level <= read[0] / 2 for level in read[1:])
